@@ -132,3 +132,22 @@ def nan_to_null(value: Column) -> Column:
 
 def measure_columns(prefix: str = "") -> list[Column]:
     return [F.col(prefix + m).alias(m) for m in MEASURES]
+
+
+def last_complete_month(run_date) -> str:
+    """'YYYY-MM' of the month before the one ``run_date`` falls in."""
+    import datetime as _dt
+    d = run_date if isinstance(run_date, _dt.date) else _dt.date.fromisoformat(str(run_date))
+    first = d.replace(day=1) - _dt.timedelta(days=1)
+    return f"{first.year:04d}-{first.month:02d}"
+
+
+def months_between(first_month: str, last_month: str) -> list[str]:
+    """Every 'YYYY-MM' from first_month to last_month, both included."""
+    y, m = int(first_month[:4]), int(first_month[5:7])
+    ly, lm = int(last_month[:4]), int(last_month[5:7])
+    out = []
+    while (y, m) <= (ly, lm):
+        out.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
