@@ -44,9 +44,9 @@ def month_start(month: Column) -> Column:
 
 
 def hour_label(hour: Column | str) -> Column:
-    """Hour 7 as '07:00'."""
+    """Hour 7 as '07:00'; NULL stays NULL."""
     col = F.col(hour) if isinstance(hour, str) else hour
-    return F.format_string("%02d:00", col)
+    return F.when(col.isNotNull(), F.format_string("%02d:00", col))
 
 
 def money_text(amount: Column | str) -> Column:
