@@ -186,3 +186,21 @@ def test_retention(spark, tmp_path, stored, asked, after):
     assert (asked in result["hits"]) == (asked in stored)
     # The asked month is readable afterwards, and only its rows are read.
     assert store.read([asked]).where(F.col("source_month") == asked).count() == 1
+
+
+def test_retries_across_time_buckets(spark):
+    t0 = dt.datetime(2024, 7, 1, 9, 59, 30)
+    s = dt.timedelta(seconds=1)
+    # Made-up requests: one parameter set retried across an hour boundary.
+    rows = [
+        (1, t0, "20240115", None, None, None),
+        (2, t0 + 40 * s, "20240115", None, None, None),        # retry of 1, next hour
+        (3, t0 + 90 * s, "20240115", None, None, None),        # retry of 2, run from 1
+        (4, t0 + 400 * s, "20240115", None, None, None),       # too late: new run
+        (5, t0 + 430 * s, "20240115", None, None, None),       # retry, run from 4
+        (6, t0 + 40 * s, "20240115", "", None, None),          # empty text is its own group
+        (7, t0 + 50 * s, "20240115", "", None, None),
+    ]
+    df = spark.createDataFrame(rows, TRIP_REQUEST_SCHEMA)
+    got = {tuple(r) for r in rq.request_retries(df, 60, bucket_seconds=60).collect()}
+    assert got == {(2, 1, 1, 40), (3, 2, 1, 50), (5, 4, 4, 30), (7, 6, 6, 10)}
