@@ -19,18 +19,6 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from tripweather.schemas import WEATHER_PAYLOAD_SCHEMA
 
-_FETCHERS: dict[str, Callable[[dict], dict]] = {}
-
-
-def register_fetcher(name: str, fetch: Callable[[dict], dict]) -> None:
-    """Make ``fetch`` available to readers under ``option("fetcher", name)``.
-
-    The function is pickled with the reader, so it must be importable or
-    self-contained.
-    """
-    _FETCHERS[name] = fetch
-
-
 class _Chunk(InputPartition):
     def __init__(self, request: dict):
         super().__init__(request)
@@ -63,7 +51,13 @@ class WeatherArchiveReader(DataSourceReader):
 
 
 class WeatherArchiveSource(DataSource):
-    """``spark.read.format("weather_archive").option("requests", json).option("fetcher", name)``."""
+    """``spark.read.format("weather_archive").option("requests", json)``.
+
+    Subclasses set ``fetch``; ``archive_source`` builds one around a
+    function, and the class travels to the workers with the function.
+    """
+
+    fetch: Callable[[dict], dict] | None = None
 
     @classmethod
     def name(cls):
@@ -73,15 +67,19 @@ class WeatherArchiveSource(DataSource):
         return WEATHER_PAYLOAD_SCHEMA
 
     def reader(self, schema):
-        fetch = _FETCHERS[self.options["fetcher"]]
-        return WeatherArchiveReader(dict(self.options), fetch)
+        if self.fetch is None:
+            raise ValueError("no fetch function: build the source with archive_source(fetch)")
+        return WeatherArchiveReader(dict(self.options), type(self).fetch)
+
+
+def archive_source(fetch: Callable[[dict], dict]) -> type:
+    """A weather archive data source class that fetches with ``fetch``."""
+    return type("WeatherArchiveFetching", (WeatherArchiveSource,), {"fetch": staticmethod(fetch)})
 
 
 def read_weather_archive(spark, requests: list[dict], fetch: Callable[[dict], dict],
                          chunk_days: int = 31):
     """Payload rows for the requests, fetched in parallel per date chunk."""
-    name = f"fetch-{id(fetch)}"
-    register_fetcher(name, fetch)
-    spark.dataSource.register(WeatherArchiveSource)
+    spark.dataSource.register(archive_source(fetch))
     return (spark.read.format("weather_archive").option("requests", json.dumps(requests))
-            .option("fetcher", name).option("chunk_days", str(chunk_days)).load())
+            .option("chunk_days", str(chunk_days)).load())
