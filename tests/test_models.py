@@ -68,3 +68,20 @@ def test_anomalies_rank_planted_rows_first(spark, sf001):
     assert higher <= 0.005 * plain.count()
     refund = scores.where(F.col("total_amount") == -30.0).first()
     assert refund.reason == "negative_amount"
+
+
+def test_demand_regression_matches_least_squares(spark, sf001):
+    import numpy as np
+
+    from tripweather.plans import trip_weather_jobs
+    days = trip_weather_jobs._days(spark, sf001).where(
+        F.col("temperature_2m_mean").isNotNull() & F.col("precipitation_sum").isNotNull()).collect()
+    x = np.array([[1.0, r.temperature_2m_mean, r.precipitation_sum,
+                   1.0 if r.date.isoweekday() >= 6 else 0.0] for r in days])
+    y = np.array([float(r.trip_count) for r in days])
+    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+    got = {r.term: (r.coefficient, r.days)
+           for r in trip_weather_jobs.demand_weather_regression(spark, sf001).collect()}
+    for term, c in zip(["intercept", "temperature", "precipitation", "weekend"], coef):
+        assert abs(got[term][0] - c) <= 1e-6 * max(1.0, abs(c))
+        assert got[term][1] == len(days)
