@@ -85,3 +85,27 @@ def test_demand_regression_matches_least_squares(spark, sf001):
     for term, c in zip(["intercept", "temperature", "precipitation", "weekend"], coef):
         assert abs(got[term][0] - c) <= 1e-6 * max(1.0, abs(c))
         assert got[term][1] == len(days)
+
+
+def test_zone_clusters_beat_a_shuffled_assignment(spark, sf001):
+    import random
+
+    import numpy as np
+    own = tr.own_month_trips(read_table(spark, sf001, "trip_records"))
+    prof = md.zone_profiles(own).collect()
+    vec = {}
+    for r in prof:
+        vec.setdefault(r.pickup_zone, np.zeros(168))[r.how] = r.share
+    clusters = {r.pickup_zone: r.cluster for r in md.zone_clusters(own).collect()}
+
+    def cost(assign):
+        total = 0.0
+        for c in set(assign.values()):
+            members = np.array([vec[z] for z, k in assign.items() if k == c])
+            total += ((members - members.mean(axis=0)) ** 2).sum()
+        return total
+
+    zones = list(clusters)
+    labels = list(clusters.values())
+    random.Random(3).shuffle(labels)
+    assert cost(clusters) < cost(dict(zip(zones, labels)))

@@ -102,3 +102,16 @@ def test_collect_records_guards_size(spark):
         pass
     else:
         raise AssertionError("a 30-row result must not be collected")
+
+
+def test_weather_csv_export_round_trip(spark, odd):
+    from tripweather.operators import weather as wx
+    from tripweather.plans import weather_jobs
+    from tripweather.schemas import MEASURES
+    back = weather_jobs.export_weather_csv(spark, odd)
+    typed = back.select("location_id", F.to_date("date").alias("date"),
+                        *[F.col(m).cast("float").alias(m) for m in MEASURES])
+    decoded = wx.latest_per_day(weather_jobs.decode_weather_payloads(spark, odd)).select(
+        "location_id", "date", *MEASURES)
+    assert same_rows([tuple(r) for r in typed.collect()],
+                     [tuple(r) for r in decoded.collect()]) is None

@@ -20,7 +20,7 @@ def zone_edges(trips: DataFrame) -> DataFrame:
 
 
 def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-              max_rounds: int = 300, checkpoint_every: int = 10) -> DataFrame:
+              max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
     """PageRank over the zone graph with dangling mass spread evenly.
 
     rank(v) = (1 - d)/N + d * (sum_u rank(u) w(u,v)/W(u) + dangling/N),

@@ -98,13 +98,22 @@ def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stray_trip_rows(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Rows the month-based jobs never count, also written to a quarantine table."""
+    """Rows the month-based jobs never count, also written to a quarantine table.
+
+    Without a ``quarantine`` folder each call writes a fresh folder of its
+    own; a given folder must not exist yet.
+    """
     rows = qa.stray_rows(_records(spark, data_dir))
-    target = quarantine or work_dir(spark, "quarantine", data_key(data_dir), "stray_trip_rows")
-    rows.write.mode("overwrite").parquet(target)
+    target = quarantine or _fresh(spark, data_dir, "stray_trip_rows")
+    rows.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
+def _fresh(spark: SparkSession, data_dir: str, name: str) -> str:
+    import uuid
+    return work_dir(spark, "quarantine", data_key(data_dir), f"{name}-{uuid.uuid4().hex[:8]}")
+
+
 def trip_store_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load every trip file into a month-partitioned store and return its rows."""
     store = TripStore(spark, root or work_dir(spark, "trip_store_full", data_key(data_dir)),

@@ -18,6 +18,7 @@ from tripweather.operators.trips import as_date
 from tripweather.operators.weather_store import WeatherStore
 from tripweather.schemas import CITY_LOCATION, MEASURES
 from tripweather.session import data_key, work_dir
+from tripweather.sources.sinks import write_csv
 from tripweather.sources.tables import read_table
 
 BACKFILL_START = "2024-01-01"
@@ -141,12 +142,14 @@ def interpolate_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_weather_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write decoded daily weather as CSV with a header, gaps as empty fields.
 
-    Returns the rows read back from the written files, all as text.
+    One row per location and day (the newest response), files split by
+    location and sorted by date.  Returns the rows read back from the
+    written files, every field as text.  A given ``target`` must not exist.
     """
+    import uuid
     decoded = wx.latest_per_day(decode_weather_payloads(spark, data_dir))
-    out = target or work_dir(spark, "export", data_key(data_dir), "weather_csv")
-    (decoded.select("location_id", "date", *MEASURES)
-     .repartition("location_id").sortWithinPartitions("location_id", "date")
-     .write.mode("overwrite").option("header", True).option("emptyValue", "")
-     .option("nullValue", "").csv(out))
+    out = target or work_dir(spark, "export", data_key(data_dir),
+                             f"weather_csv-{uuid.uuid4().hex[:8]}")
+    write_csv(decoded.select("location_id", "date", *MEASURES)
+              .repartition("location_id").sortWithinPartitions("location_id", "date"), out)
     return spark.read.option("header", True).csv(out)

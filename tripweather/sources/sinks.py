@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV files with a header; NULL values become empty fields."""
     (df.write.mode(mode).option("header", True).option("nullValue", "")
      .option("emptyValue", "").csv(path))
