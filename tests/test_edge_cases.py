@@ -204,3 +204,10 @@ def test_retries_across_time_buckets(spark):
     df = spark.createDataFrame(rows, TRIP_REQUEST_SCHEMA)
     got = {tuple(r) for r in rq.request_retries(df, 60, bucket_seconds=60).collect()}
     assert got == {(2, 1, 1, 40), (3, 2, 1, 50), (5, 4, 4, 30), (7, 6, 6, 10)}
+
+
+def test_run_calendar():
+    from tripweather.functions.expressions import last_complete_month, months_between
+    assert last_complete_month("2024-03-01") == "2024-02"
+    assert last_complete_month(dt.date(2024, 1, 15)) == "2023-12"
+    assert months_between("2023-11", "2024-02") == ["2023-11", "2023-12", "2024-01", "2024-02"]

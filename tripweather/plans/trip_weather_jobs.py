@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweather.functions.expressions import last_complete_month
 from tripweather.operators import trip_weather as tw
 from tripweather.operators import trips as tr
 from tripweather.operators import weather as wx
@@ -36,7 +37,14 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def monthly_trip_weather(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
-                         location: str = CITY_LOCATION) -> DataFrame:
+                         location: str = CITY_LOCATION, run_date=None) -> DataFrame:
+    """One month of daily trip counts beside the stored weather of ``location``.
+
+    A scheduled run passes ``run_date`` instead of a month: it then loads
+    the last complete month before that day.
+    """
+    if run_date is not None:
+        month = last_complete_month(run_date)
     own, weather = _inputs(spark, data_dir)
     rows = tw.trip_weather(own, weather, month, month, location)
     write_trip_weather(rows, trip_weather_table(spark, data_dir))
@@ -45,8 +53,15 @@ def monthly_trip_weather(spark: SparkSession, data_dir: str, month: str = DEFAUL
 
 def trip_weather_backfill(spark: SparkSession, data_dir: str, first_month: str = BACKFILL_FIRST,
                           last_month: str = BACKFILL_LAST,
-                          location: str = CITY_LOCATION) -> DataFrame:
-    """All months of the range in one plan; each month's partition is replaced."""
+                          location: str = CITY_LOCATION, run_date=None) -> DataFrame:
+    """All months of the range in one plan; each month's partition is replaced.
+
+    With ``run_date`` the range is January of that year up to the last
+    complete month before it.
+    """
+    if run_date is not None:
+        last_month = last_complete_month(run_date)
+        first_month = last_month[:4] + "-01"
     own, weather = _inputs(spark, data_dir)
     rows = tw.trip_weather(own, weather, first_month, last_month, location)
     write_trip_weather(rows, trip_weather_table(spark, data_dir))
