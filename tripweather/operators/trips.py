@@ -257,3 +257,23 @@ def hour_of_week_profile(spark, trips: DataFrame, start, end) -> DataFrame:
     return (grid.join(counts, ["day_of_week", "hour"], "left")
             .select(F.col("day_of_week").cast("int"), F.col("hour").cast("int"), "days",
                     (F.coalesce("n", F.lit(0)) / F.col("days")).alias("mean_trips")))
+
+
+def route_fare_drift(trips: DataFrame) -> DataFrame:
+    """Mean amount per file month, route and hour, with the change from the month before.
+
+    The previous month's row is found with an equi-join on the shifted
+    month key, so no window has to hold a route's whole history.
+    """
+    per = (trips.groupBy("source_month", "pickup_zone", "dropoff_zone",
+                         F.hour("pickup_ts").alias("hour"))
+           .agg(F.count(F.lit(1)).alias("trips"), exact_mean("total_amount").alias("avg_amount")))
+    prev = per.select(
+        F.date_format(F.add_months(F.to_date(F.concat("source_month", F.lit("-01"))), 1),
+                      "yyyy-MM").alias("source_month"),
+        "pickup_zone", "dropoff_zone", "hour", F.col("avg_amount").alias("previous_avg"))
+    return (per.join(prev, ["source_month", "pickup_zone", "dropoff_zone", "hour"], "left")
+            .select("source_month", "pickup_zone", "dropoff_zone",
+                    F.col("hour").cast("int").alias("hour"), "trips", "avg_amount",
+                    "previous_avg",
+                    (F.col("avg_amount") - F.col("previous_avg")).alias("change")))

@@ -120,3 +120,8 @@ def trip_store_load(spark: SparkSession, data_dir: str, root: str | None = None)
                       limit=None)
     store.load_records(_records(spark, data_dir))
     return store.read()
+
+
+def route_fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of the mean amount per route and hour, to spot tariff changes."""
+    return tr.route_fare_drift(_own(spark, data_dir))
