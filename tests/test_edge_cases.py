@@ -211,3 +211,16 @@ def test_run_calendar():
     assert last_complete_month("2024-03-01") == "2024-02"
     assert last_complete_month(dt.date(2024, 1, 15)) == "2023-12"
     assert months_between("2023-11", "2024-02") == ["2023-11", "2023-12", "2024-01", "2024-02"]
+
+
+def test_status_days_are_utc_in_any_session_zone(spark):
+    t = dt.datetime(2024, 7, 1, 23, 30)
+    df = spark.createDataFrame([(1, t, "20240115", None, None, None)], TRIP_REQUEST_SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc_day = rq.status_summary(df).first().received_date
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert rq.status_summary(df).first().received_date == utc_day
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -43,6 +43,12 @@ def month_start(month: Column) -> Column:
     return F.try_to_date(F.concat(month, F.lit("-01")), "yyyy-MM-dd")
 
 
+def utc_date(instant: Column | str) -> Column:
+    """UTC calendar date of a TIMESTAMP, whatever the session time zone."""
+    col = F.col(instant) if isinstance(instant, str) else instant
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))
+
+
 def hour_label(hour: Column | str) -> Column:
     """Hour 7 as '07:00'; NULL stays NULL."""
     col = F.col(hour) if isinstance(hour, str) else hour
