@@ -31,14 +31,21 @@ def _trainable(trips: DataFrame) -> DataFrame:
                        & (F.col("trip_distance") <= MAX_PLAUSIBLE_MILES))
 
 
-def _encodings(train: DataFrame, prior_weight: float = 20.0):
-    """Smoothed mean amount per route, pickup zone and drop-off zone."""
+def _encodings(train: DataFrame):
+    """Sums and counts of the amount per route, pickup zone and drop-off zone.
+
+    They become means shrunk toward the overall mean in ``_with_features``,
+    so a route seen a few times borrows strength from the whole table.
+    """
     overall = train.agg(F.avg("total_amount").alias("mu"))
-    def enc(keys, name):
-        g = train.groupBy(*keys).agg(F.sum("total_amount").alias("s"), F.count(F.lit(1)).alias("n"))
-        return g, name
-    return overall, [enc(["pickup_zone", "dropoff_zone"], "route_mean"),
-                     enc(["pickup_zone"], "pickup_mean"), enc(["dropoff_zone"], "dropoff_mean")]
+
+    def sums(keys):
+        return train.groupBy(*keys).agg(F.sum("total_amount").alias("s"),
+                                        F.count(F.lit(1)).alias("n"))
+
+    return overall, [(sums(["pickup_zone", "dropoff_zone"]), "route_mean"),
+                     (sums(["pickup_zone"]), "pickup_mean"),
+                     (sums(["dropoff_zone"]), "dropoff_mean")]
 
 
 def _with_features(df: DataFrame, overall: DataFrame, encodings, prior_weight: float = 20.0):
