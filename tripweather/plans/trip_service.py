@@ -8,7 +8,6 @@ reads one partition and the row groups of one day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripweather.operators import requests as rq
 from tripweather.operators import trips as tr
@@ -69,19 +68,8 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     all), and the trips of those months are read from the store.
     """
     requests = read_table(spark, data_dir, "trip_requests")
-    months = needed_months(requests)
+    months = rq.valid_months(requests)
     store = default_store(spark, data_dir, limit=None)
     store.ensure(read_table(spark, data_dir, "trip_records"), months, evict=False)
     trips = store.read(months)
     return rq.answer_requests(requests, trips)
-
-
-def needed_months(requests: DataFrame) -> list[str]:
-    """Distinct months of valid requests ('YYYY-MM').
-
-    The validated day range bounds this list to a few hundred months, so
-    it is safe to bring to the driver.
-    """
-    rows = (rq.parsed_requests(requests).where(F.col("status") == "ok")
-            .select(F.date_format("req_day", "yyyy-MM").alias("m")).distinct().collect())
-    return sorted(r.m for r in rows)
