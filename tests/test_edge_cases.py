@@ -224,3 +224,19 @@ def test_status_days_are_utc_in_any_session_zone(spark):
         assert rq.status_summary(df).first().received_date == utc_day
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_duplicates_treat_signed_zero_nan_and_null_as_equal(spark):
+    from tripweather.operators import quality as qa
+    base = {f.name: None for f in TRIP_RECORD_SCHEMA.fields}
+    rows = []
+    for amount, tip in ((0.0, float("nan")), (-0.0, float("nan")), (5.0, None), (5.0, None),
+                        (6.0, 1.0)):
+        r = dict(base, source_file=JAN, PULocationID=1, DOLocationID=2, trip_distance=1.0,
+                 total_amount=amount, tip_amount=tip)
+        rows.append(tuple(r[f.name] for f in TRIP_RECORD_SCHEMA.fields))
+    df = spark.createDataFrame(rows, TRIP_RECORD_SCHEMA)
+    got = sorted((r.total_amount, r.copies) for r in qa.duplicate_rows(df).collect())
+    assert got == [(0.0, 2), (5.0, 2)]
+    profile = qa.quality_profile(df).first()
+    assert (profile.rows, profile.repeat_rows) == (5, 2)

@@ -19,7 +19,42 @@ def _file_month_number() -> F.Column:
     return month_number(file_month("source_file"))
 
 
+def _row_hash(records: DataFrame) -> F.Column:
+    """64-bit hash of a whole row, with -0.0 folded into 0.0 so that rows
+    Spark groups as equal also hash equal (NaN is canonical already)."""
+    cols = []
+    for f in records.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() in ("double", "float"):
+            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        cols.append(c)
+    return F.xxhash64(*cols)
+
+
+def duplicate_rows(records: DataFrame) -> DataFrame:
+    """Row values that occur more than once, with their number of copies.
+
+    Finding repeats needs every row compared with every other, which a
+    plain grouping on all columns does by shuffling whole rows.  Here only
+    a 64-bit row hash and a count cross the network first; the few rows
+    whose hash repeats are then grouped exactly on all columns, so hash
+    collisions never merge different rows.
+    """
+    rows = records.select(*TRIP_RECORD_COLUMNS)
+    hashed = rows.withColumn("row_hash", _row_hash(rows))
+    repeated = (hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= 2).select("row_hash"))
+    candidates = hashed.join(repeated, "row_hash", "left_semi").drop("row_hash")
+    return (candidates.groupBy(*TRIP_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") >= 2))
+
+
 def quality_profile(records: DataFrame) -> DataFrame:
+    """Per trip file: rows, repeats and counts of each kind of dirty row.
+
+    The flag counts are one partial aggregate per file; repeats come from
+    ``duplicate_rows`` (copies beyond the first of each repeated value).
+    """
     ts = F.col("tpep_pickup_datetime")
     flags = {
         "no_pickup": ts.isNull(),
@@ -30,19 +65,15 @@ def quality_profile(records: DataFrame) -> DataFrame:
         "dropoff_before_pickup": F.col("tpep_dropoff_datetime") < ts,
         "missing_passengers": F.col("passenger_count").isNull(),
     }
-    distinct_rows = records.groupBy(*TRIP_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-    counted = distinct_rows.select(
-        "source_file", "c",
-        *[F.when(cond, F.col("c")).otherwise(0).alias(name) for name, cond in flags.items()])
-    return (counted.groupBy("source_file")
-            .agg(F.sum("c").alias("rows"),
-                 (F.sum("c") - F.count(F.lit(1))).alias("repeat_rows"),
-                 *[F.sum(name).cast("long").alias(name) for name in flags]))
-
-
-def duplicate_rows(records: DataFrame) -> DataFrame:
-    return (records.groupBy(*TRIP_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2))
+    counts = records.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(F.when(cond, 1)).alias(name) for name, cond in flags.items()])
+    repeats = (duplicate_rows(records).groupBy(F.col("source_file").alias("file"))
+               .agg(F.sum(F.col("copies") - 1).alias("repeat_rows")))
+    return (counts.join(repeats, counts.source_file.eqNullSafe(repeats.file), "left")
+            .select("source_file", "rows",
+                    F.coalesce("repeat_rows", F.lit(0)).cast("long").alias("repeat_rows"),
+                    *flags))
 
 
 def stray_rows(records: DataFrame) -> DataFrame:
