@@ -26,9 +26,25 @@ def identity_groups(payloads: DataFrame) -> DataFrame:
                     "time_end", F.col("k.fetched_at").alias("fetched_at"), "copies"))
 
 
+def content_hash() -> F.Column:
+    """64-bit hash of a response's content, -0.0 folded into 0.0 first."""
+    cols = [F.col(c) for c in IDENTITY[:5]]
+    cols += [F.transform(F.col(m), lambda x: F.when(x == 0, F.lit(0.0).cast("float"))
+                         .otherwise(x)) for m in MEASURES]
+    return F.xxhash64(*cols)
+
+
 def duplicate_payloads(payloads: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*IDENTITY)
-    return (payloads.select("payload_id", *IDENTITY)
+    """Responses whose content repeats, with the kept (smallest) id and group size.
+
+    Only ids and a content hash are shuffled to find repeated content; the
+    wide array columns of the few candidates are then compared exactly.
+    """
+    hashed = payloads.select("payload_id", *IDENTITY, content_hash().alias("h"))
+    repeated = (hashed.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= 2).select("h"))
+    w = Window.partitionBy("h", *IDENTITY)
+    return (hashed.join(repeated, "h", "left_semi")
             .select("payload_id", F.min("payload_id").over(w).alias("kept_payload_id"),
                     F.count(F.lit(1)).over(w).alias("copies"))
             .where(F.col("copies") >= 2))
