@@ -240,3 +240,14 @@ def test_duplicates_treat_signed_zero_nan_and_null_as_equal(spark):
     assert got == [(0.0, 2), (5.0, 2)]
     profile = qa.quality_profile(df).first()
     assert (profile.rows, profile.repeat_rows) == (5, 2)
+
+
+def test_file_month_from_names(spark):
+    from tripweather.functions.expressions import file_month, month_number
+    names = ["yellow_tripdata_2024-03.parquet", "s3://bucket/x/yellow_tripdata_2009-12.parquet",
+             "yellow_tripdata_2024-13.parquet", "trips_2024-02_fixed.parquet", "notes.txt", None]
+    df = spark.createDataFrame([(n,) for n in names], "source_file string")
+    got = [(r.m, r.n) for r in df.select(file_month("source_file").alias("m"))
+           .select("m", month_number(F.col("m")).alias("n")).collect()]
+    assert got == [("2024-03", 202403), ("2009-12", 200912), ("2024-13", 202413),
+                   ("2024-02", 202402), (None, None), (None, None)]

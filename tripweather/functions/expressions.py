@@ -16,14 +16,26 @@ _FILE_MONTH_PATTERN = r"(\d{4}-\d{2})"
 
 
 def file_month(source_file: Column | str = "source_file") -> Column:
-    """'YYYY-MM' named by a trip file name, NULL when the name has none."""
+    """'YYYY-MM' named by a trip file name, NULL when the name has none.
+
+    Published names end in 'YYYY-MM.parquet'; that case is read with
+    fixed-position substrings, and only other names go through the
+    regular expression, so the per-row cost on the usual files is a few
+    byte comparisons.
+    """
     col = F.col(source_file) if isinstance(source_file, str) else source_file
-    return F.nullif(F.regexp_extract(col, _FILE_MONTH_PATTERN, 1), F.lit(""))
+    year = F.substring(col, -15, 4).try_cast("int")
+    month = F.substring(col, -10, 2).try_cast("int")
+    usual = ((F.substring(col, -8, 8) == ".parquet") & (F.substring(col, -11, 1) == "-")
+             & year.isNotNull() & month.between(1, 12))
+    return F.when(usual, F.substring(col, -15, 7)).otherwise(
+        F.nullif(F.regexp_extract(col, _FILE_MONTH_PATTERN, 1), F.lit("")))
 
 
 def month_number(month: Column) -> Column:
     """'YYYY-MM' as the integer YYYYMM."""
-    return F.regexp_replace(month, "-", "").cast("int")
+    return (F.substring(month, 1, 4).try_cast("int") * 100
+            + F.substring(month, 6, 2).try_cast("int"))
 
 
 def ts_month_number(ts: Column | str) -> Column:
