@@ -20,7 +20,8 @@ def zone_edges(trips: DataFrame) -> DataFrame:
 
 
 def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-              max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
+              max_rounds: int = 300, checkpoint_every: int = 5,
+              max_broadcast_zones: int = 1_000_000) -> DataFrame:
     """PageRank over the zone graph with dangling mass spread evenly.
 
     rank(v) = (1 - d)/N + d * (sum_u rank(u) w(u,v)/W(u) + dangling/N),
@@ -37,9 +38,18 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
     n = nodes.count()
     if n == 0:
         return nodes.select("zone", F.lit(None).cast("double").alias("rank"), "out_trips")
+    # Dangling zones (no trips out) send their whole rank to a virtual zone
+    # -1, whose inflow is the mass spread evenly over all zones; with that
+    # edge every zone has a link, so an inner join loses nothing.
     links = (edges.join(out_w.withColumnRenamed("zone", "src"), "src")
              .select("src", "dst", (F.col("w") / F.col("out_trips")).alias("p"))
+             .unionByName(nodes.where(F.col("out_trips") == 0)
+                          .select(F.col("zone").alias("src"), F.lit(-1).alias("dst"),
+                                  F.lit(1.0).alias("p")))
              .checkpoint())
+    # The rank vector has one row per zone; it is broadcast into the link
+    # scan only below this checked size, and shuffled beyond it.
+    small = n <= max_broadcast_zones
     base = (1.0 - damping) / n
     node_ids = nodes.select("zone", "out_trips")
     ranks = node_ids.select("zone", F.lit(1.0 / n).alias("rank")).checkpoint()
@@ -47,18 +57,18 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
     whole = Window.partitionBy()
     for i in range(1, max_rounds + 1):
         # One reference to the current ranks per round keeps the plan linear.
-        # Dangling zones have no link: their whole rank lands in the NULL
-        # destination group, which is the mass spread evenly over all zones.
-        flows = (ranks.join(links, ranks.zone == links.src, "left")
-                 .groupBy(F.col("dst"))
-                 .agg(F.sum(F.col("rank") * F.coalesce("p", F.lit(1.0))).alias("inflow")))
-        merged = (node_ids.join(flows, node_ids.zone == flows.dst, "full")
-                  .withColumn("dangling", F.sum(F.when(F.col("dst").isNull() & F.col("zone").isNull(),
-                                                       F.col("inflow"))).over(whole)))
-        ranks = merged.where(F.col("zone").isNotNull()).select(
+        r = F.broadcast(ranks) if small else ranks
+        flows = (links.join(r, links.src == r.zone)
+                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+                 .withColumn("dangling", F.sum(F.when(F.col("dst") == -1, F.col("inflow")))
+                             .over(whole)))
+        f = F.broadcast(flows) if small else flows
+        merged = (node_ids.join(f, node_ids.zone == f.dst, "left")
+                  .withColumn("spread", F.max("dangling").over(whole)))
+        ranks = merged.select(
             "zone",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                             + F.coalesce("dangling", F.lit(0.0)) / n))
+                                             + F.coalesce("spread", F.lit(0.0)) / n))
             .alias("rank"))
         if i % checkpoint_every == 0 or i == max_rounds:
             ranks = ranks.checkpoint()
