@@ -7,7 +7,7 @@ route costs the same as a cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,7 +41,8 @@ def heavy_routes(trips: DataFrame, share: float = 0.00375) -> DataFrame:
     """
     counts = trips.groupBy("pickup_zone", "dropoff_zone").agg(
         F.count(F.lit(1)).alias("est_trips"))
-    total = F.sum("est_trips").over(Window.partitionBy())
-    return (counts.withColumn("total", total)
+    # The total is a one-row aggregate, attached by a key every row shares.
+    total = trips.agg(F.count(F.lit(1)).alias("total")).withColumn("one", F.lit(1))
+    return (counts.withColumn("one", F.lit(1)).join(F.broadcast(total), "one")
             .where(F.col("est_trips") >= F.col("total") * share)
             .select("pickup_zone", "dropoff_zone", "est_trips"))
