@@ -9,7 +9,7 @@ executor recomputes at most those rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,13 +20,20 @@ def zone_edges(trips: DataFrame) -> DataFrame:
 
 
 def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-              max_rounds: int = 300, checkpoint_every: int = 5,
+              max_rounds: int = 400, checkpoint_every: int = 5,
               max_broadcast_zones: int = 1_000_000) -> DataFrame:
     """PageRank over the zone graph with dangling mass spread evenly.
 
     rank(v) = (1 - d)/N + d * (sum_u rank(u) w(u,v)/W(u) + dangling/N),
-    iterated from the uniform vector until the L1 change is below
+    iterated until the L1 change over ``checkpoint_every`` rounds is below
     ``tolerance``.  Returns (zone, rank, out_trips).
+
+    The dangling mass travels through a virtual zone -1: every zone
+    without trips out links to it with weight 1, it links to every zone
+    with weight 1/N, and it passes its mass on undamped.  The fixed point
+    is the one above, and each round is then a plain join of the rank
+    vector with the links and one aggregate: no global window, and no
+    step that needs all zones in one task.
     """
     edges = zone_edges(trips)
     out_w = edges.groupBy(F.col("src").alias("zone")).agg(F.sum("w").alias("out_trips"))
@@ -38,53 +45,54 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
     n = nodes.count()
     if n == 0:
         return nodes.select("zone", F.lit(None).cast("double").alias("rank"), "out_trips")
-    # Dangling zones (no trips out) send their whole rank to a virtual zone
-    # -1, whose inflow is the mass spread evenly over all zones; with that
-    # edge every zone has a link, so an inner join loses nothing.
+    virtual = F.lit(-1)
+    one_row = nodes.sparkSession.range(1)
     links = (edges.join(out_w.withColumnRenamed("zone", "src"), "src")
              .select("src", "dst", (F.col("w") / F.col("out_trips")).alias("p"))
              .unionByName(nodes.where(F.col("out_trips") == 0)
-                          .select(F.col("zone").alias("src"), F.lit(-1).alias("dst"),
+                          .select(F.col("zone").alias("src"), virtual.alias("dst"),
                                   F.lit(1.0).alias("p")))
+             .unionByName(nodes.select(virtual.alias("src"), F.col("zone").alias("dst"),
+                                       F.lit(1.0 / n).alias("p")))
+             # Keeps the virtual zone in every round, even with nothing dangling.
+             .unionByName(one_row.select(virtual.alias("src"), virtual.alias("dst"),
+                                         F.lit(0.0).alias("p")))
              .checkpoint())
     # The rank vector has one row per zone; it is broadcast into the link
     # scan only below this checked size, and shuffled beyond it.
-    small = n <= max_broadcast_zones
+    small = n + 1 <= max_broadcast_zones
     base = (1.0 - damping) / n
-    node_ids = nodes.select("zone", "out_trips")
-    ranks = node_ids.select("zone", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling0 = nodes.where(F.col("out_trips") == 0).count() / n
+    ranks = (nodes.select("zone", F.lit(1.0 / n).alias("rank"))
+             .unionByName(one_row.select(virtual.alias("zone"),
+                                         F.lit(dangling0).alias("rank")))
+             .checkpoint())
     previous = ranks
-    whole = Window.partitionBy()
     for i in range(1, max_rounds + 1):
-        # One reference to the current ranks per round keeps the plan linear.
         r = F.broadcast(ranks) if small else ranks
-        flows = (links.join(r, links.src == r.zone)
-                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-                 .withColumn("dangling", F.sum(F.when(F.col("dst") == -1, F.col("inflow")))
-                             .over(whole)))
-        f = F.broadcast(flows) if small else flows
-        merged = (node_ids.join(f, node_ids.zone == f.dst, "left")
-                  .withColumn("spread", F.max("dangling").over(whole)))
-        ranks = merged.select(
+        inflow = (links.join(r, links.src == r.zone)
+                  .groupBy(F.col("dst").alias("zone"))
+                  .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
+        ranks = inflow.select(
             "zone",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                             + F.coalesce("spread", F.lit(0.0)) / n))
-            .alias("rank"))
+            F.when(F.col("zone") == -1, F.col("inflow"))
+            .otherwise(F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"))
         if i % checkpoint_every == 0 or i == max_rounds:
             ranks = ranks.checkpoint()
             change = (ranks.join(previous.withColumnRenamed("rank", "old"), "zone")
+                      .where(F.col("zone") != -1)
                       .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
             previous = ranks
             if change is not None and change < tolerance:
                 break
-    return ranks.join(node_ids, "zone").select("zone", "rank", "out_trips")
+    return ranks.join(nodes, "zone").select("zone", "rank", "out_trips")
 
 
 def hops_from(trips: DataFrame, source: int, checkpoint_every: int = 5) -> DataFrame:
     """Fewest trip legs from ``source`` to every reachable zone (BFS)."""
     edges = (trips.select(F.col("pickup_zone").alias("src"), F.col("dropoff_zone").alias("dst"))
              .distinct().checkpoint())
-    visited = (edges.where(F.col("src") == source).select(F.col("src").alias("zone")).limit(1)
+    visited = (edges.where(F.col("src") == source).select(F.col("src").alias("zone")).distinct()
                .select("zone", F.lit(0).alias("hops")))
     if visited.count() == 0:
         return visited
