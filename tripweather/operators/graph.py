@@ -92,7 +92,10 @@ def hops_from(trips: DataFrame, source: int, checkpoint_every: int = 5) -> DataF
     """Fewest trip legs from ``source`` to every reachable zone (BFS)."""
     edges = (trips.select(F.col("pickup_zone").alias("src"), F.col("dropoff_zone").alias("dst"))
              .distinct().checkpoint())
-    visited = (edges.where(F.col("src") == source).select(F.col("src").alias("zone")).distinct()
+    # The source is reachable from itself when it appears in the graph at all.
+    visited = (edges.select(F.col("src").alias("zone"))
+               .union(edges.select(F.col("dst").alias("zone")))
+               .where(F.col("zone") == source).distinct()
                .select("zone", F.lit(0).alias("hops")))
     if visited.count() == 0:
         return visited
