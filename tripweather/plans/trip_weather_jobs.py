@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweather.functions.expressions import last_complete_month
+from tripweather.functions.expressions import last_complete_month, months_between
 from tripweather.operators import trip_weather as tw
 from tripweather.operators import trips as tr
 from tripweather.operators import weather as wx
+from tripweather.operators.store import default_store
 from tripweather.schemas import CITY_LOCATION
 from tripweather.session import data_key, work_dir
 from tripweather.sources.tables import read_table
@@ -36,6 +37,19 @@ def _inputs(spark: SparkSession, data_dir: str):
     return own, weather
 
 
+def _stored_months(spark: SparkSession, data_dir: str, first_month: str, last_month: str):
+    """Own-month trips of a month range, read through the trip store.
+
+    The months are loaded once when missing; afterwards the job reads only
+    their partitions instead of every trip file.
+    """
+    months = months_between(first_month, last_month)
+    store = default_store(spark, data_dir, limit=None)
+    store.ensure(read_table(spark, data_dir, "trip_records"), months, evict=False)
+    own = store.read(months).where(tr.is_own_month())
+    return own, read_table(spark, data_dir, "weather_store")
+
+
 def monthly_trip_weather(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
                          location: str = CITY_LOCATION, run_date=None) -> DataFrame:
     """One month of daily trip counts beside the stored weather of ``location``.
@@ -45,7 +59,7 @@ def monthly_trip_weather(spark: SparkSession, data_dir: str, month: str = DEFAUL
     """
     if run_date is not None:
         month = last_complete_month(run_date)
-    own, weather = _inputs(spark, data_dir)
+    own, weather = _stored_months(spark, data_dir, month, month)
     rows = tw.trip_weather(own, weather, month, month, location)
     write_trip_weather(rows, trip_weather_table(spark, data_dir))
     return rows
@@ -62,7 +76,7 @@ def trip_weather_backfill(spark: SparkSession, data_dir: str, first_month: str =
     if run_date is not None:
         last_month = last_complete_month(run_date)
         first_month = last_month[:4] + "-01"
-    own, weather = _inputs(spark, data_dir)
+    own, weather = _stored_months(spark, data_dir, first_month, last_month)
     rows = tw.trip_weather(own, weather, first_month, last_month, location)
     write_trip_weather(rows, trip_weather_table(spark, data_dir))
     return rows
