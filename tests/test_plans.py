@@ -31,6 +31,9 @@ def test_trip_weather_broadcasts_daily_counts(spark, sf001):
     plan = _plan(trip_weather_jobs.monthly_trip_weather(spark, sf001))
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     assert "EqualTo(location_id,L000-00000)" in plan
+    # Trips come from the month's partition of the trip store only.
+    assert "PartitionFilters: [isnotnull(source_month" in plan
+    assert "GreaterThanOrEqual(pickup_date,2024-03-01)" in plan
 
 
 def test_whole_table_jobs_read_only_needed_columns(spark, sf001):
