@@ -26,7 +26,7 @@ def approx_median_by_hour(trips: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def approx_distinct_routes(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct directed routes per day (1% std error)."""
-    route = F.col("pickup_zone") * F.lit(1 << 20) + F.col("dropoff_zone")
+    route = F.struct("pickup_zone", "dropoff_zone")
     return (trips.groupBy("pickup_date")
             .agg(F.approx_count_distinct(route, rsd).alias("routes"),
                  F.count(F.lit(1)).alias("trips")))
