@@ -22,7 +22,7 @@ RULES = {
     "symbols": "10 * n_symbols > n_words",
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 15 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
     "shouting": "100 * n_capitals > 30 * word_chars",
     "exclamations": "10 * n_exclamations > n_words",
 }
