@@ -216,7 +216,8 @@ def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return manifest.select("name").repartition("name").mapInArrow(read, RECORD)
+    # one task for each archive: the manifest itself is far too small for Spark to deal it out
+    return manifest.select("name").repartition(max(1, manifest.count()), "name").mapInArrow(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
