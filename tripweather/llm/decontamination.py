@@ -55,7 +55,7 @@ def _prefix_codes(words: np.ndarray, bits: int) -> np.ndarray:
     short = words >> np.uint64(64 - bits)
     for k in range(SORTED_WORDS):
         code <<= np.uint64(bits)
-        code[:len(words) - k] |= short[k:]
+        code[:max(0, len(words) - k)] |= short[k:]
     return code
 
 
