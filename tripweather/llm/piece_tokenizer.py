@@ -29,7 +29,7 @@ from tripweather.sources.tables import read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Segmented words that a task remembers; beyond this many it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 
 class PieceEncoder(dict):
