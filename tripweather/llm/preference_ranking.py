@@ -21,7 +21,7 @@ from tripweather.sources.tables import read_table
 #: Scores at or above this accept a document.
 ACCEPTED = 0.3
 #: Labelled documents that a fit looks at: those with the lowest hashes of their ids.
-MOST_LABELLED = 40_000
+MOST_LABELLED = 20_000
 #: Partners drawn from the other class for each labelled document.
 PARTNERS = 4
 #: Pairs are drawn within this many random slices, so that no slice grows large.
@@ -95,8 +95,8 @@ def fit_quality(labelled: DataFrame, *, text: str = "text", id: str = "doc_id",
         features(F.col(text)).alias("x")).persist()
     if sample.select("label").distinct().count() < 2:
         raise ValueError("preferences need documents of both labels")
-    pairs = preference_pairs(sample).select(array_to_vector("x").alias("features"), "label")
-    fit = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=60, standardization=True).fit(pairs)
+    pairs = preference_pairs(sample).select(array_to_vector("x").alias("features"), "label").coalesce(8)
+    fit = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=25, tol=1e-4, standardization=True).fit(pairs)
     model = QualityModel([float(w) for w in fit.coefficients], 0.0)
     raw = sum((F.col("x")[i] * w for i, w in enumerate(model.weights)), F.lit(0.0))
     # between the share of label 0 among the lowest scores and the next quantile above it
