@@ -26,7 +26,8 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
 
     rank(v) = (1 - d)/N + d * (sum_u rank(u) w(u,v)/W(u) + dangling/N),
     iterated until the L1 change over ``checkpoint_every`` rounds is below
-    ``tolerance``.  Returns (zone, rank, out_trips).
+    ``tolerance``; ranks that still change after ``max_rounds`` are an error.
+    Returns (zone, rank, out_trips).
 
     The dangling mass travels through a virtual zone -1: every zone
     without trips out links to it with weight 1, it links to every zone
@@ -85,6 +86,8 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
             previous = ranks
             if change is not None and change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"zone ranks still change after {max_rounds} rounds")
     return ranks.join(nodes, "zone").select("zone", "rank", "out_trips")
 
 

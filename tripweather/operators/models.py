@@ -121,7 +121,8 @@ def demand_forecast(hourly: DataFrame, days_weather: DataFrame, last_day, horizo
 
     # Level from weather where a stored day exists; coefficients fitted in one
     # aggregate over the days that have both trips and weather.
-    fit = days_weather.where(F.col("temperature_2m_mean").isNotNull()
+    fit = days_weather.where((F.col("date") <= F.lit(end)) & F.col("trip_count").isNotNull()
+                             & F.col("temperature_2m_mean").isNotNull()
                              & F.col("precipitation_sum").isNotNull())
     x = [F.lit(1.0), F.col("temperature_2m_mean").cast("double"),
          F.col("precipitation_sum").cast("double"),

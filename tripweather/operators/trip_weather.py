@@ -63,8 +63,8 @@ def _corr(x: str, y: str):
     n = F.count(F.when(known, 1))
     xv = F.when(known, F.col(x).cast("double"))
     yv = F.when(known, F.col(y).cast("double"))
-    c = F.corr(xv, yv)
-    return F.when((n >= 3) & ~F.isnan(c), c)
+    c = F.try_divide(F.covar_pop(xv, yv), F.stddev_pop(xv) * F.stddev_pop(yv))
+    return F.when(n >= 3, c)
 
 
 def monthly_correlation(days: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ def monthly_summary(deduped: DataFrame) -> DataFrame:
 
 
 # A day written yyyy-MM-dd, alone or followed by a space and a time of day.
-_DAY_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+_DAY_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$"
 
 
 def cast_text(lines: DataFrame) -> DataFrame:
@@ -195,12 +195,12 @@ def interpolate_gaps(deduped: DataFrame) -> DataFrame:
     """Fill NULL measures linearly in time between the nearest known days.
 
     Per location, the nearest earlier and later known (date, value) pairs
-    come from ``last``/``first`` with ``ignorenulls`` over running window
-    frames; days with no known value on one side stay NULL.
+    come from ``last`` with ``ignorenulls`` over two running windows, one in
+    each direction, so the work grows with the number of days; days with no known value on one side stay NULL.
     """
-    w = Window.partitionBy("location_id").orderBy("date")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    w = Window.partitionBy("location_id")
+    before = w.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    after = w.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     day = F.unix_date("date")
     cols = []
     flags = []
@@ -208,7 +208,7 @@ def interpolate_gaps(deduped: DataFrame) -> DataFrame:
         v = F.col(m)
         known = F.when(v.isNotNull(), F.struct(day.alias("d"), v.cast("double").alias("v")))
         a = F.last(known, ignorenulls=True).over(before)
-        b = F.first(known, ignorenulls=True).over(after)
+        b = F.last(known, ignorenulls=True).over(after)
         interp = a["v"] + (b["v"] - a["v"]) * (day - a["d"]) / (b["d"] - a["d"])
         fill = F.when(v.isNull() & a.isNotNull() & b.isNotNull(), interp)
         cols.append(F.coalesce(v, fill.cast("float")).alias(m))

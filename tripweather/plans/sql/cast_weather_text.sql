@@ -1,6 +1,6 @@
 WITH typed AS (
 SELECT file_name, line_no, location_id,
-  CASE WHEN regexp_full_match(regexp_replace(date, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?')
+  CASE WHEN regexp_full_match(regexp_replace(date, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?')
        THEN CAST(try_strptime(substr(regexp_replace(date, '^\s+|\s+$', '', 'g'), 1, 10), '%Y-%m-%d') AS DATE) END AS date,
   CASE WHEN regexp_full_match(regexp_replace(temperature_2m_max, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(temperature_2m_max, '^\s+|\s+$', '', 'g') AS FLOAT) END AS temperature_2m_max,
   CASE WHEN regexp_full_match(regexp_replace(temperature_2m_min, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(temperature_2m_min, '^\s+|\s+$', '', 'g') AS FLOAT) END AS temperature_2m_min,
