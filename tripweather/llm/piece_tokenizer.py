@@ -24,12 +24,15 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweather.llm.word_hashing import shards
 from tripweather.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Segmented words that a task remembers; beyond this many it starts anew.
 REMEMBERED_WORDS = 200_000
+#: Text that is encoded at once, to bound what a task holds.
+SLICE_BYTES = 4 << 20
 
 
 class PieceEncoder(dict):
@@ -134,7 +137,7 @@ def encoded(text: Column, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
-        for texts in batches:
+        for texts in (part for batch in batches for part in shards(batch, SLICE_BYTES)):
             parts = [None if t is None else encoder.encode(t) for t in texts.to_pylist()]
             ends = np.cumsum([0, *(len(p or b"") // 4 for p in parts)], dtype=np.int32)
             yield pa.ListArray.from_arrays(
