@@ -57,10 +57,11 @@ def reply_links(messages: DataFrame) -> DataFrame:
     The parent is the origin of the least nested quote; whole passages count
     before single lines, and later messages before earlier ones.
     """
-    found = messages.select("conv_id", "turn", F.explode(passages(F.col("text"))).alias("p"))
-    keys = _keys(found)
-    origins = keys.where("level = 0").groupBy("conv_id", "key").agg(F.min("turn").alias("origin"))
-    quotes = keys.where("level > 0").groupBy("conv_id", "turn", "key").agg(F.min(F.struct("level", "part")).alias("rank"))
+    said = messages.select("conv_id", "turn", F.explode(passages(F.col("text"))).alias("p"))
+    quoted = messages.where(F.contains(F.col("text"), F.lit(">"))).select(
+        "conv_id", "turn", F.explode(passages(F.col("text"))).alias("p"))
+    origins = _keys(said.where("p.level = 0")).groupBy("conv_id", "key").agg(F.min("turn").alias("origin"))
+    quotes = _keys(quoted.where("p.level > 0")).groupBy("conv_id", "turn", "key").agg(F.min(F.struct("level", "part")).alias("rank"))
     return quotes.join(origins, ["conv_id", "key"]).where("origin < turn").groupBy("conv_id", "turn").agg(
         F.min(F.struct("rank", (-F.col("origin")).alias("later"), "origin")).alias("best")).select(
         "conv_id", "turn", F.col("best.origin").alias("parent_turn"))
@@ -68,8 +69,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
 def thread_roots(links: DataFrame) -> DataFrame:
     """The first message of each linked message's thread, by doubling the steps towards it."""
-    checkpoint_dir(links.sparkSession)
-    roots = links.select("conv_id", "turn", F.col("parent_turn").alias("root_turn")).checkpoint()
+    roots = links.select("conv_id", "turn", F.col("parent_turn").alias("root_turn"))
     while True:
         up = roots.select("conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("above"))
         step = roots.join(up, ["conv_id", "root_turn"], "left").select(
@@ -92,11 +92,15 @@ def threads(messages: DataFrame, *, conversation: str = "conv_id", turn: str = "
     empty message and other columns are ignored.
     """
     own = messages.select(F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"), F.col(role).alias("role"),
-                          F.coalesce(F.col(text), F.lit("")).alias("text")).distinct()
-    links = reply_links(own)
-    said = F.array_join(F.transform(F.filter(passages(F.col("text")), lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
+                          F.coalesce(F.col(text), F.lit("")).alias("text"))
+    checkpoint_dir(messages.sparkSession)
+    links = reply_links(own).checkpoint()
     linked = thread_roots(links).join(links, ["conv_id", "turn"])
-    placed = own.join(linked, ["conv_id", "turn"], "left").select(
+    # only what a message says itself is shuffled; the hash tells apart messages that differ in their quotes
+    said = F.array_join(F.transform(F.filter(passages(F.col("text")), lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
+    bare = own.select("conv_id", "turn", "role", F.trim(said).alias("text"), F.xxhash64("text").alias("whole"))
+    placed = bare.join(linked, ["conv_id", "turn"], "left").select(
         "conv_id", F.coalesce("root_turn", "turn").alias("thread_turn"), F.floor(F.col("turn") / PART_TURNS).alias("part"),
-        F.struct("turn", "role", "parent_turn", F.trim(said).alias("text")).alias("m"))
-    return placed.groupBy("conv_id", "thread_turn", "part").agg(F.sort_array(F.collect_list("m")).alias("messages"))
+        F.struct("turn", "role", "parent_turn", "text", "whole").alias("m"))
+    return placed.groupBy("conv_id", "thread_turn", "part").agg(F.transform(
+        F.sort_array(F.collect_set("m")), lambda m: m.dropFields("whole")).alias("messages"))
