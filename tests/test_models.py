@@ -15,12 +15,10 @@ from tripweather.sources.tables import read_table
 
 def test_fare_model_beats_the_mean_on_later_months(spark, sf001):
     pred = model_jobs.fare_prediction(spark, sf001)
-    plausible = pred.where((F.col("total_amount") > 0) & (F.col("trip_distance") <= 100))
     own = tr.own_month_trips(read_table(spark, sf001, "trip_records"))
-    train_mean = (own.where((F.col("pickup_date") < F.lit(dt.date(2024, 5, 1)))
-                            & (F.col("total_amount") > 0))
+    train_mean = (own.where(F.col("pickup_date") < F.lit(dt.date(2024, 5, 1)))
                   .agg(F.avg("total_amount")).first()[0])
-    r = plausible.agg(
+    r = pred.agg(
         F.avg(F.abs(F.col("predicted_amount") - F.col("total_amount"))).alias("model"),
         F.avg(F.abs(F.lit(train_mean) - F.col("total_amount"))).alias("mean")).first()
     assert r.model < 0.8 * r.mean
@@ -66,6 +64,10 @@ def test_anomalies_rank_planted_rows_first(spark, sf001):
     big = plain.where(F.col("total_amount") == 900.0).first()
     higher = plain.where(F.col("score") > big.score).count()
     assert higher <= 0.005 * plain.count()
+    # A lone trip on its route and hour is measured against others of its length.
+    lone = md.anomaly_scores(tr.own_month_trips(records.withColumn(
+        "DOLocationID", F.when(F.col("total_amount") == 900.0, 9999).otherwise(F.col("DOLocationID"))))).where("reason IS NULL")
+    assert lone.where(F.col("score") > lone.where("dropoff_zone = 9999").first().score).count() <= 0.005 * plain.count()
     refund = scores.where(F.col("total_amount") == -30.0).first()
     assert refund.reason == "negative_amount"
 

@@ -15,22 +15,11 @@ from pyspark.sql import functions as F
 
 from tripweather.operators.trips import as_date
 
-# Trips with these values are kept in the data but not used to learn typical
-# fares: refunds, missing amounts and impossible distances.
-MAX_PLAUSIBLE_MILES = 100.0
-
 
 def _dow(col: str = "pickup_date") -> F.Column:
     return ((F.dayofweek(col) + 5) % 7 + 1).cast("int")
 
 
-def _trainable(trips: DataFrame) -> DataFrame:
-    return trips.where(F.col("total_amount").isNotNull() & (F.col("total_amount") > 0)
-                       & F.col("trip_distance").isNotNull()
-                       & (F.col("trip_distance") >= 0)
-                       & (F.col("trip_distance") <= MAX_PLAUSIBLE_MILES))
-
-
 def _encodings(train: DataFrame):
     """Sums and counts of the amount per route, pickup zone and drop-off zone.
 
@@ -57,9 +46,10 @@ def _with_features(df: DataFrame, overall: DataFrame, encodings, prior_weight: f
                .withColumn(name, (F.coalesce("s", F.lit(0.0)) + F.col("mu") * prior_weight)
                            / (F.coalesce("n", F.lit(0)) + prior_weight))
                .drop("s", "n"))
-    dist = F.least(F.greatest(F.coalesce("trip_distance", F.lit(0.0)), F.lit(0.0)),
-                   F.lit(MAX_PLAUSIBLE_MILES))
-    return (out.withColumn("distance", dist)
+    # logarithms, so that a mistyped distance has little pull on the fit
+    miles = F.coalesce("trip_distance", F.lit(0.0))
+    size = F.signum(miles) * F.log1p(F.abs(miles))
+    return (out.withColumn("distance", size).withColumn("distance_squared", size * size)
             .withColumn("hour", F.hour("pickup_ts"))
             .withColumn("weekend", F.when(_dow().isin(6, 7), 1.0).otherwise(0.0))
             .withColumn("night", F.when((F.col("hour") < 6) | (F.col("hour") >= 22), 1.0)
@@ -68,23 +58,25 @@ def _with_features(df: DataFrame, overall: DataFrame, encodings, prior_weight: f
                         .otherwise(0.0)))
 
 
-FARE_FEATURES = ["distance", "route_mean", "pickup_mean", "dropoff_mean", "weekend", "night", "rush"]
+FARE_FEATURES = ["distance", "distance_squared", "route_mean", "pickup_mean", "dropoff_mean",
+                 "weekend", "night", "rush"]
 
 
 def fare_model(trips: DataFrame, cutoff) -> tuple:
-    """Fit a linear fare model on trips picked up before ``cutoff``.
+    """Fit a linear fare model on all trips with an amount picked up before ``cutoff``.
 
+    Refunds and absurd distances take part; Huber's loss limits their pull.
     Returns the fitted pipeline pieces needed by ``predict_fares``.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    train = _trainable(trips.where(F.col("pickup_date") < F.lit(as_date(cutoff))))
+    train = trips.where((F.col("pickup_date") < F.lit(as_date(cutoff))) & F.col("total_amount").isNotNull())
     overall, encodings = _encodings(train)
     feats = _with_features(train, overall, encodings)
     assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features",
                                 handleInvalid="skip")
-    model = LinearRegression(featuresCol="features", labelCol="total_amount",
+    model = LinearRegression(featuresCol="features", labelCol="total_amount", loss="huber",
                              regParam=0.01, elasticNetParam=0.0, maxIter=50).fit(
         assembler.transform(feats))
     return overall, encodings, assembler, model
@@ -104,9 +96,9 @@ def demand_forecast(hourly: DataFrame, days_weather: DataFrame, last_day, horizo
     """Trips per hour for the ``horizon`` days after ``last_day``.
 
     The hourly shape is the mean of the same weekday and hour over the
-    last ``weeks`` weeks; the daily level comes from a least-squares fit of
-    daily trips on temperature, rain and weekend when the day's weather is
-    stored, else from the same weekday's mean over those weeks.
+    last ``weeks`` weeks; an hour without trips is forecast as 0.  The daily
+    level is that weekday's mean, moved by a ridge fit on temperature and
+    rain where the day's weather is stored.
     """
     end = as_date(last_day)
     start = end - _dt.timedelta(days=7 * weeks - 1)
@@ -114,50 +106,36 @@ def demand_forecast(hourly: DataFrame, days_weather: DataFrame, last_day, horizo
     profile = (recent.groupBy(_dow().alias("day_of_week"), "hour")
                .agg((F.sum("trip_count") / F.lit(weeks)).alias("hour_mean")))
     day_mean = profile.groupBy("day_of_week").agg(F.sum("hour_mean").alias("day_mean"))
-    spark = hourly.sparkSession
-    future = spark.range(1, horizon + 1).select(
-        F.date_add(F.lit(end), F.col("id").cast("int")).alias("forecast_date"))
-    future = future.withColumn("day_of_week", _dow("forecast_date"))
-
-    # Level from weather where a stored day exists; coefficients fitted in one
-    # aggregate over the days that have both trips and weather.
-    fit = days_weather.where((F.col("date") <= F.lit(end)) & F.col("trip_count").isNotNull()
-                             & F.col("temperature_2m_mean").isNotNull()
-                             & F.col("precipitation_sum").isNotNull())
-    x = [F.lit(1.0), F.col("temperature_2m_mean").cast("double"),
-         F.col("precipitation_sum").cast("double"),
-         F.when(F.dayofweek("date").isin(1, 7), 1.0).otherwise(0.0)]
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-    levels = None
-    if fit.limit(3).count() >= 3:
-        prepared = fit.select(x[1].alias("t"), x[2].alias("p"), x[3].alias("w"),
-                              F.col("trip_count").cast("double").alias("y"))
-        vec = VectorAssembler(inputCols=["t", "p", "w"], outputCol="features")
-        lr = LinearRegression(featuresCol="features", labelCol="y", regParam=0.0).fit(
-            vec.transform(prepared))
-        weather_days = days_weather.select(
-            F.col("date").alias("forecast_date"),
-            F.col("temperature_2m_mean").cast("double").alias("t"),
-            F.col("precipitation_sum").cast("double").alias("p"),
-            F.when(F.dayofweek("date").isin(1, 7), 1.0).otherwise(0.0).alias("w"))
-        weather_days = weather_days.where(F.col("t").isNotNull() & F.col("p").isNotNull())
-        levels = (lr.transform(vec.transform(weather_days))
-                  .select("forecast_date", F.col("prediction").alias("weather_level")))
-    out = future.join(day_mean, "day_of_week", "left")
-    if levels is not None:
-        out = out.join(levels, "forecast_date", "left")
-    else:
-        out = out.withColumn("weather_level", F.lit(None).cast("double"))
-    out = out.withColumn("level", F.when(F.col("weather_level").isNotNull(),
-                                         F.greatest("weather_level", F.lit(0.0)))
-                         .otherwise(F.col("day_mean")))
-    return (out.join(profile, "day_of_week")
-            .select("forecast_date", F.col("hour").cast("int").alias("hour"),
-                    (F.col("level") * F.col("hour_mean") / F.col("day_mean"))
-                    .alias("forecast_trips"),
-                    F.when(F.col("weather_level").isNotNull(), "weather").otherwise("profile")
-                    .alias("level_source")))
+
+    weather = days_weather.select(
+        "date", "trip_count", _dow("date").alias("day_of_week"), F.col("temperature_2m_mean").cast("double").alias("t"),
+        F.col("precipitation_sum").cast("double").alias("p")).where("t IS NOT NULL AND p IS NOT NULL")
+    known = (weather.where((F.col("date") <= F.lit(end)) & F.col("trip_count").isNotNull())
+             .join(day_mean, "day_of_week").withColumn("y", F.col("trip_count") - F.col("day_mean")))
+    by_degree, by_mm, at_zero = _ridge(known)
+    shift = weather.where(F.col("date") > F.lit(end)).select(
+        F.col("date").alias("forecast_date"), (F.col("t") * by_degree + F.col("p") * by_mm + at_zero).alias("shift"))
+
+    future = hourly.sparkSession.range(1, horizon + 1).select(
+        F.date_add(F.lit(end), F.col("id").cast("int")).alias("forecast_date"),
+        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")).withColumn("day_of_week", _dow("forecast_date"))
+    share = F.coalesce(F.col("hour_mean") / F.col("day_mean"), F.lit(0.0))
+    level = F.greatest(F.coalesce("day_mean", F.lit(0.0)) + F.coalesce("shift", F.lit(0.0)), F.lit(0.0))
+    return (future.join(day_mean, "day_of_week", "left").join(profile, ["day_of_week", "hour"], "left")
+            .join(shift, "forecast_date", "left")
+            .select("forecast_date", "hour", (level * share).alias("forecast_trips"),
+                    F.when(F.col("shift").isNotNull(), "weather").otherwise("profile").alias("level_source")))
+
+
+def _ridge(days: DataFrame, penalty: float = 1.0) -> tuple[float, float, float]:
+    """Slopes of ``y`` over ``t`` and ``p``, and the intercept; all 0 without days."""
+    n, t, p, y, tt, pp, tp, ty, py = (v or 0.0 for v in days.agg(
+        F.count("y"), F.avg("t"), F.avg("p"), F.avg("y"), F.var_pop("t"), F.var_pop("p"),
+        F.covar_pop("t", "p"), F.covar_pop("t", "y"), F.covar_pop("p", "y")).first())
+    tt, pp = tt + penalty / max(n, 1), pp + penalty / max(n, 1)
+    det = tt * pp - tp * tp
+    by_t, by_p = (ty * pp - py * tp) / det, (py * tt - ty * tp) / det
+    return by_t, by_p, y - by_t * t - by_p * p
 
 
 def zone_profiles(trips: DataFrame) -> DataFrame:
@@ -188,46 +166,43 @@ def zone_clusters(trips: DataFrame, k: int = 6, seed: int = 7, min_trips: int =
     return out.select("pickup_zone", F.col("cluster").cast("int").alias("cluster"), "trips")
 
 
-def anomaly_scores(trips: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Robust z-scores of a trip's amount and amount per mile.
+def anomaly_scores(trips: DataFrame, accuracy: int = 1000, prior_trips: float = 10.0) -> DataFrame:
+    """How far a trip's amount and distance are from what is usual, in robust deviations.
 
-    Typical values are the median per route and hour (amount) and per
-    hour (amount per mile), with the median absolute deviation as scale,
-    all from mergeable quantile sketches.  Impossible records (negative
-    amount, no amount, zero or over-1000-mile distance, drop-off before
-    pickup) are scored as such.
+    The usual amount is the median of the route and hour, drawn towards that
+    of all trips of about the same length as if ``prior_trips`` of those had
+    been seen, so a lone trip is not its own measure.  The distance is
+    compared with the route's median, likewise drawn towards the median of
+    all trips, on a logarithmic scale.  Scales are median absolute deviations
+    from mergeable quantile sketches.  Trips without an amount, refunds and
+    trips of no distance have a ``reason`` and an infinite score.
     """
-    amount = F.col("total_amount")
-    hour = F.hour("pickup_ts").alias("hour")
-    base = trips.withColumn("hour", F.hour("pickup_ts"))
-    ok = base.where(amount.isNotNull() & (amount > 0))
-    route_med = ok.groupBy("pickup_zone", "dropoff_zone", "hour").agg(
-        F.percentile_approx("total_amount", 0.5, accuracy).alias("route_median"),
-        F.count(F.lit(1)).alias("route_trips"))
-    per_mile = (ok.where((F.col("trip_distance") > 0) & (F.col("trip_distance") < 1000))
-                .withColumn("rate", amount / F.col("trip_distance")))
-    rate_med = per_mile.groupBy("hour").agg(
-        F.percentile_approx("rate", 0.5, accuracy).alias("rate_median"))
-    rate_dev = (per_mile.join(F.broadcast(rate_med), "hour")
-                .groupBy("hour").agg(F.percentile_approx(
-                    F.abs(F.col("rate") - F.col("rate_median")), 0.5, accuracy).alias("rate_mad")))
-    amount_dev = (ok.join(route_med, ["pickup_zone", "dropoff_zone", "hour"])
-                  .groupBy("hour").agg(F.percentile_approx(
-                      F.abs(amount - F.col("route_median")), 0.5, accuracy).alias("amount_mad")))
-    scored = (base.join(route_med, ["pickup_zone", "dropoff_zone", "hour"], "left")
-              .join(F.broadcast(rate_med), "hour", "left")
-              .join(F.broadcast(rate_dev), "hour", "left")
-              .join(F.broadcast(amount_dev), "hour", "left"))
-    rate = amount / F.col("trip_distance")
-    z_amount = F.abs(amount - F.col("route_median")) / F.greatest(F.col("amount_mad"), F.lit(0.01))
-    z_rate = F.when((F.col("trip_distance") > 0) & (F.col("trip_distance") < 1000),
-                    F.abs(rate - F.col("rate_median")) / F.greatest(F.col("rate_mad"), F.lit(0.01)))
-    impossible = (F.when(amount.isNull(), "no_amount")
-                  .when(amount < 0, "negative_amount")
-                  .when(F.col("trip_distance") <= 0, "zero_distance")
-                  .when(F.col("trip_distance") >= 1000, "absurd_distance"))
-    score = F.greatest(F.coalesce(z_amount, F.lit(0.0)), F.coalesce(z_rate, F.lit(0.0)))
-    return scored.select(
-        "source_month", "pickup_ts", "pickup_zone", "dropoff_zone", "trip_distance",
-        "total_amount", F.when(impossible.isNotNull(), F.lit(float("inf"))).otherwise(score)
-        .alias("score"), impossible.alias("reason"))
+    route = ["pickup_zone", "dropoff_zone", "hour"]
+    median = lambda c: F.percentile_approx(c, 0.5, accuracy)
+    miles = F.greatest(F.coalesce("trip_distance", F.lit(0.0)), F.lit(0.0))
+    base = trips.withColumns({"hour": F.hour("pickup_ts"), "log_miles": F.log1p(miles),
+                              "length": F.floor(F.log1p(miles) * 2)})
+    reason = (F.when(F.col("total_amount").isNull(), "no_amount")
+              .when(F.col("total_amount") < 0, "negative_amount")
+              .when(miles == 0, "zero_distance"))
+    usual = base.where(reason.isNull())
+    by_route = usual.groupBy(*route).agg(median("total_amount").alias("route_amount"),
+                                         median("log_miles").alias("route_miles"), F.count(F.lit(1)).alias("n"))
+    by_length = usual.groupBy("length").agg(median("total_amount").alias("length_amount"))
+    overall = usual.agg(median("log_miles").alias("all_miles")).withColumn("one", F.lit(1))
+
+    def drawn(own: str, wide: str):
+        n = F.coalesce("n", F.lit(0))
+        return (F.coalesce(own, F.lit(0.0)) * n + F.col(wide) * prior_trips) / (n + prior_trips)
+
+    apart = (base.withColumn("one", F.lit(1)).join(by_route, route, "left").join(F.broadcast(by_length), "length", "left")
+             .join(F.broadcast(overall), "one", "left")
+             .withColumns({"reason": reason, "amount_off": F.abs(F.col("total_amount") - drawn("route_amount", "length_amount")),
+                           "miles_off": F.abs(F.col("log_miles") - drawn("route_miles", "all_miles"))}))
+    scales = apart.where("reason IS NULL").agg(median("amount_off").alias("amount_scale"),
+                                               median("miles_off").alias("miles_scale")).withColumn("one", F.lit(1))
+    score = F.greatest(F.col("amount_off") / F.greatest("amount_scale", F.lit(0.01)),
+                       F.col("miles_off") / F.greatest("miles_scale", F.lit(0.01)))
+    return apart.join(F.broadcast(scales), "one", "left").select(
+        "source_month", "pickup_ts", "pickup_zone", "dropoff_zone", "trip_distance", "total_amount",
+        F.when(F.col("reason").isNotNull(), F.lit(float("inf"))).otherwise(score).alias("score"), "reason")
