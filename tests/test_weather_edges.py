@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripweather.operators import graph
 from tripweather.operators import trip_weather as tw
 from tripweather.operators import weather as wx
-from tripweather.plans import model_jobs
+from tripweather.plans import model_jobs, weather_jobs
 from tripweather.schemas import MEASURES
 
 
@@ -47,3 +47,15 @@ def test_unfinished_ranks_are_an_error(spark):
     trips = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3)], "pickup_zone int, dropoff_zone int")
     with pytest.raises(RuntimeError):
         graph.flow_rank(trips, max_rounds=1)
+
+
+def test_the_weather_store_keeps_loaded_days_through_dedupe_and_merge(spark, odd):
+    store = weather_jobs.weather_store(spark, odd)
+    weather_jobs.weather_backfill(spark, odd)
+    weather_jobs.weather_daily_load(spark, odd)
+    held = store.read().select("location_id", "date").distinct().collect()
+    weather_jobs.weather_store_dedupe(spark, odd)
+    kept = store.read().select("location_id", "date").collect()
+    assert sorted(kept) == sorted(held)
+    weather_jobs.weather_upsert_latest(spark, odd)
+    assert set(held) <= set(store.read().select("location_id", "date").collect())

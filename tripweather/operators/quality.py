@@ -19,33 +19,9 @@ def _file_month_number() -> F.Column:
     return month_number(file_month("source_file"))
 
 
-def _row_hash(records: DataFrame) -> F.Column:
-    """64-bit hash of a whole row, with -0.0 folded into 0.0 so that rows
-    Spark groups as equal also hash equal (NaN is canonical already)."""
-    cols = []
-    for f in records.schema.fields:
-        c = F.col(f.name)
-        if f.dataType.typeName() in ("double", "float"):
-            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
-        cols.append(c)
-    return F.xxhash64(*cols)
-
-
 def duplicate_rows(records: DataFrame) -> DataFrame:
-    """Row values that occur more than once, with their number of copies.
-
-    Finding repeats needs every row compared with every other, which a
-    plain grouping on all columns does by shuffling whole rows.  Here only
-    a 64-bit row hash and a count cross the network first; the few rows
-    whose hash repeats are then grouped exactly on all columns, so hash
-    collisions never merge different rows.
-    """
-    rows = records.select(*TRIP_RECORD_COLUMNS)
-    hashed = rows.withColumn("row_hash", _row_hash(rows))
-    repeated = (hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") >= 2).select("row_hash"))
-    candidates = hashed.join(repeated, "row_hash", "left_semi").drop("row_hash")
-    return (candidates.groupBy(*TRIP_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Row values that occur more than once, with their number of copies: one scan, one shuffle."""
+    return (records.groupBy(*TRIP_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

@@ -107,20 +107,27 @@ def fill_missing_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_store_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per location and day, the latest loaded; the copy is rewritten."""
-    deduped = wx.dedupe_store(read_table(spark, data_dir, "weather_store"))
-    weather_store(spark, data_dir).replace(deduped.drop("rows"))
-    return deduped
+    """One row per location and day, the latest loaded.
+
+    The writable store is deduplicated too, with the days that loads added to it.
+    """
+    store = weather_store(spark, data_dir)
+    store.replace(wx.dedupe_store(store.read()))
+    return wx.dedupe_store(read_table(spark, data_dir, "weather_store"))
 
 
 def weather_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows merged with the newest response rows; newer wins, payload on ties."""
+    """Stored rows merged with the newest response rows; newer wins, payload on ties.
+
+    The writable store is merged in the same way and keeps the days that loads added to it.
+    """
     payloads = read_table(spark, data_dir, "weather_payloads")
-    merged = wx.upsert_latest(wx.dedupe_store(read_table(spark, data_dir, "weather_store")),
-                              wx.decode_payloads(payloads))
+    decoded = wx.decode_payloads(payloads)
     quarantine_payloads(spark, data_dir, payloads)
-    weather_store(spark, data_dir).replace(merged.withColumnRenamed("updated_at", "loaded_at"))
-    return merged
+    store = weather_store(spark, data_dir)
+    store.replace(wx.upsert_latest(wx.dedupe_store(store.read()), decoded)
+                  .withColumnRenamed("updated_at", "loaded_at"))
+    return wx.upsert_latest(wx.dedupe_store(read_table(spark, data_dir, "weather_store")), decoded)
 
 
 def weather_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
