@@ -61,7 +61,8 @@ def reply_links(messages: DataFrame) -> DataFrame:
     quoted = messages.where(F.contains(F.col("text"), F.lit(">"))).select(
         "conv_id", "turn", F.explode(passages(F.col("text"))).alias("p"))
     origins = _keys(said.where("p.level = 0")).groupBy("conv_id", "key").agg(F.min("turn").alias("origin"))
-    quotes = _keys(quoted.where("p.level > 0")).groupBy("conv_id", "turn", "key").agg(F.min(F.struct("level", "part")).alias("rank"))
+    quotes = _keys(quoted.where("p.level > 0")).groupBy("conv_id", "turn", "key").agg(
+        F.min(F.col("level") * 2 + F.col("part")).alias("rank"))
     return quotes.join(origins, ["conv_id", "key"]).where("origin < turn").groupBy("conv_id", "turn").agg(
         F.min(F.struct("rank", (-F.col("origin")).alias("later"), "origin")).alias("best")).select(
         "conv_id", "turn", F.col("best.origin").alias("parent_turn"))
