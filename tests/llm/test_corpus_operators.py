@@ -268,3 +268,11 @@ def test_threads_follow_the_quotes(spark):
         (1, 0): [(0, None, "How do I\nsort this?"), (2, 0, "With sorted()."), (3, 2, "Thanks")],
         (1, 1): [(1, None, "Another matter"), (4, 1, "Same here")], (1, 5): [(5, None, "Hm")],
         (2, 0): [(0, None, "")], (None, None): [(None, None, "lost")]}
+
+
+def test_roots_of_long_and_short_threads(spark):
+    parents = {("long", t): t - 1 for t in range(1, 38)} | {("star", t): 0 for t in range(1, 9)} | {("star", 20): 3, (None, 5): 2}
+    links = spark.createDataFrame([(c, t, p) for (c, t), p in parents.items()], "conv_id string, turn int, parent_turn int")
+    found = {(r.conv_id, r.turn): (r.parent_turn, r.root_turn) for r in quoted_threads.thread_roots(links).collect()}
+    assert found == {(c, t): (p, 2 if c is None else 0) for (c, t), p in parents.items()}
+    assert quoted_threads.thread_roots(links.limit(0)).count() == 0

@@ -69,16 +69,23 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
 
 def thread_roots(links: DataFrame) -> DataFrame:
-    """The first message of each linked message's thread, by doubling the steps towards it."""
-    roots = links.select("conv_id", "turn", F.col("parent_turn").alias("root_turn"))
-    while True:
-        up = roots.select("conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("above"))
-        step = roots.join(up, ["conv_id", "root_turn"], "left").select(
-            "conv_id", "turn", F.coalesce("above", "root_turn").alias("root_turn"),
-            F.col("above").isNotNull().alias("moved")).checkpoint()
-        roots = step.drop("moved")
-        if step.where("moved").isEmpty():
-            return roots
+    """Add to each linked message the first message of its thread, as ``root_turn``.
+
+    Every round doubles the steps towards it.  Messages that have arrived are
+    only looked up by later rounds, so short threads cost the same however
+    long the longest one is.
+    """
+    answers = links.select("conv_id", F.col("turn").alias("root_turn"), F.lit(True).alias("on"))
+    step = links.withColumn("root_turn", F.col("parent_turn")).join(answers, ["conv_id", "root_turn"], "left").select(
+        "conv_id", "turn", "parent_turn", "root_turn", F.col("on").isNotNull().alias("open")).checkpoint()
+    arrived = step.where("NOT open")
+    while not (rest := step.where("open")).isEmpty():
+        up = arrived.unionByName(rest).select(
+            "conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("above"), F.col("open").alias("further"))
+        step = rest.join(up, ["conv_id", "root_turn"]).select(
+            "conv_id", "turn", "parent_turn", F.col("above").alias("root_turn"), F.col("further").alias("open")).checkpoint()
+        arrived = arrived.unionByName(step.where("NOT open"))
+    return arrived.drop("open")
 
 
 def threads(messages: DataFrame, *, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -96,7 +103,7 @@ def threads(messages: DataFrame, *, conversation: str = "conv_id", turn: str = "
                           F.coalesce(F.col(text), F.lit("")).alias("text"))
     checkpoint_dir(messages.sparkSession)
     links = reply_links(own).checkpoint()
-    linked = thread_roots(links).join(links, ["conv_id", "turn"])
+    linked = thread_roots(links)
     # only what a message says itself is shuffled; the hash tells apart messages that differ in their quotes
     said = F.array_join(F.transform(F.filter(passages(F.col("text")), lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
     bare = own.select("conv_id", "turn", "role", F.trim(said).alias("text"), F.xxhash64("text").alias("whole"))
