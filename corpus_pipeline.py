@@ -15,15 +15,14 @@ from tripweather.llm.decontamination import without_test_items
 from tripweather.llm.near_duplicates import without_near_duplicates
 from tripweather.llm.personal_data import without_personal_data
 from tripweather.llm.piece_tokenizer import with_pieces
-from tripweather.llm.preference_ranking import ACCEPTED, fit_quality, training_rows, with_quality
+from tripweather.llm.preference_ranking import fit_quality, training_rows, without_poor_documents
 from tripweather.session import work_dir
 from tripweather.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
-    model = fit_quality(training_rows(spark, sf_dir))
-    return with_quality(docs, model, column="__quality").where(F.col("__quality") >= ACCEPTED).drop("__quality")
+    return without_poor_documents(docs, fit_quality(training_rows(spark, sf_dir)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

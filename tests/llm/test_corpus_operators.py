@@ -276,3 +276,12 @@ def test_roots_of_long_and_short_threads(spark):
     found = {(r.conv_id, r.turn): (r.parent_turn, r.root_turn) for r in quoted_threads.thread_roots(links).collect()}
     assert found == {(c, t): (p, 2 if c is None else 0) for (c, t), p in parents.items()}
     assert quoted_threads.thread_roots(links.limit(0)).count() == 0
+
+
+def test_poor_documents_go_by_their_score(spark):
+    docs = frame(spark, ["# $ % & | # $", words(3, 80), None, "", words(4, 200)])
+    model = preference_ranking.QualityModel([-9.0] + [0.0] * 10 + [-1.0], -0.5)
+    scores = rows_by_id(preference_ranking.with_quality(docs, model))
+    kept = preference_ranking.without_poor_documents(docs, model)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, r in scores.items() if r.quality_score >= preference_ranking.ACCEPTED} == {1, 4}

@@ -113,6 +113,18 @@ def with_quality(docs: DataFrame, model: QualityModel, *, text: str = "text", co
         column, model.score(F.col("__features"))).drop("__features")
 
 
+def without_poor_documents(docs: DataFrame, model: QualityModel, *, text: str = "text") -> DataFrame:
+    """The documents that the model accepts, with their columns as they are.
+
+    A filter on the score itself would be merged with its expression and then
+    search each text anew for every feature; exploding the score keeps them
+    apart, so that features share what they have in common.
+    """
+    scored = with_quality(docs, model, text=text, column="__quality")
+    return scored.withColumn("__kept", F.explode(F.array("__quality"))).where(
+        F.col("__kept") >= ACCEPTED).drop("__quality", "__kept")
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled documents but for the held-out fifth."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out(F.col("doc_id")))
