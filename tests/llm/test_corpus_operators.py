@@ -136,10 +136,8 @@ def test_merge_gives_the_sorted_order_and_shared_lengths():
     assert [s for s, *_ in merged[1:]] == [len(os.path.commonprefix([a, b])) for a, b in zip(order, order[1:])]
 
 
-def test_repeats_go_byte_by_byte(spark):
-    passage, other = words(11, 60)[:230], words(12, 80)[:200]
-    texts = ["a" + passage + "b" + words(13, 30), words(14, 9) + passage + "é", passage[20:225], other, other, "z" * 500, None, "",
-             passage[:199], words(15, 40) + passage[31:] + words(16, 50), other + words(17, 60)] + [words(18, 70)] * 5
+def check_repeats(spark, texts):
+    """Compare with a search for every string of 200 bytes."""
     got = rows_by_id(repeated_text.without_repeats(frame(spark, texts)))
     raw = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
@@ -154,9 +152,27 @@ def test_repeats_go_byte_by_byte(spark):
         r = got[i]["unrepeated"]
         assert bytes(r.kept) == bytes(b for b, g in zip(t, gone) if not g), i
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(t), gone.sum(), (np.diff(gone.astype(int), prepend=0) == 1).sum())
+
+
+def test_repeats_go_byte_by_byte(spark):
+    passage, other = words(11, 60)[:230], words(12, 80)[:200]
+    texts = ["a" + passage + "b" + words(13, 30), words(14, 9) + passage + "é", passage[20:225], other, other, "z" * 500, None, "",
+             passage[:199], words(15, 40) + passage[31:] + words(16, 50), other + words(17, 60)] + [words(18, 70)] * 5
+    check_repeats(spark, texts)
     assert repeated_text.without_repeats(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_text_around_a_very_common_passage_stays(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "MOST_CONTEXTS", 2)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        short, long = words(21, 40)[:120], words(22, 80)[:260]
+        check_repeats(spark, [words(30 + i, 40) + (short if i % 2 else long) + words(60 + i, 40) for i in range(12)])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 # --- personal data
 
 def test_personal_data_is_found_and_masked(spark):

@@ -11,6 +11,8 @@ goes.  Sorting all suffixes would find these strings, but not all are needed:
    out together.  Where the whole surroundings are equal too, all windows of
    the anchor are repeated.
 3. Where only some surroundings are equal, they are compared window by window.
+   Those of a very common text are too many for one task; there each window
+   goes to a task by its own hash.
 """
 
 from __future__ import annotations
@@ -203,20 +205,34 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _marks(rows)
 
 
+def _window_hashes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place within the row and hash of every window of some surroundings."""
+    data, starts = joined_bytes(table["bytes"].combine_chunks())
+    sizes = table["windows"].to_numpy()
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = starts[:-1][row] + place
+    return row, place, _hashes(_sums(data), at, at + LENGTH)
+
+
+def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the surroundings as a row of its own."""
+    for batch in batches:
+        if len(batch):
+            row, place, hashes = _window_hashes(pa.Table.from_batches([batch]))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(hashes.view(np.int64)), pa.array(batch.column("id").to_numpy()[row]),
+                pa.array(batch.column("first").to_numpy()[row] + place, pa.int32())], names=["hash", "id", "first"])
+
+
 def _equal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows that occur in several surroundings; rows come sorted by gram."""
     schema = pa.schema([("id", pa.int64()), ("first", pa.int32()), ("windows", pa.int32())])
 
     def compared(table: pa.Table) -> pa.RecordBatch:
-        data, starts = joined_bytes(table["bytes"].combine_chunks())
-        sizes = table["windows"].to_numpy()
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        at = starts[:-1][row] + place
-        hashes = _hashes(_sums(data), at, at + LENGTH)
+        row, place, hashes = _window_hashes(table)
         _, code, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        salts = table["salts"].to_numpy()[row]
-        hit = (counts[code] > 1) & (hashes % salts.astype(np.uint64) == table["salt"].to_numpy()[row].astype(np.uint64))
+        hit = counts[code] > 1
         row, place = row[hit], place[hit]
         new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
         return pa.RecordBatch.from_arrays([
@@ -263,12 +279,19 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     bounds = _range_bounds(docs, max(4, total // RANGE_BYTES))
     runs = docs.mapInArrow(_sorted_runs(bounds), _RUN)
     marks = runs.repartition(len(bounds) + 1, "range").sortWithinPartitions("range").mapInArrow(_merged, _MARK).checkpoint()
-    around = marks.where(F.col("kind") != REPEATED).withColumn("salts", F.ceil(F.col("contexts") / MOST_CONTEXTS))
-    open_ = docs.join(around, "id").select(
-        "gram", "id", "first", "windows", "salts", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"),
-        F.substr(F.encode("text", "UTF-8"), F.col("first") + 1, F.col("windows") + LENGTH - 1).alias("bytes"))
-    equal = open_.repartition("gram", "salt").sortWithinPartitions("gram", "salt").mapInArrow(
+    around = marks.where(F.col("kind") != REPEATED)
+    common = F.col("contexts") > MOST_CONTEXTS
+
+    def surroundings(of: DataFrame) -> DataFrame:
+        return docs.join(of, "id").select("gram", "id", "first", "windows", F.substr(
+            F.encode("text", "UTF-8"), F.col("first") + 1, F.col("windows") + LENGTH - 1).alias("bytes"))
+
+    equal = surroundings(around.where(~common)).repartition("gram").sortWithinPartitions("gram").mapInArrow(
         _equal_windows, "id bigint, first int, windows int")
+    if not around.where(common).isEmpty():
+        single = surroundings(around.where(common)).mapInArrow(_single_windows, "hash bigint, id bigint, first int")
+        again = single.groupBy("hash").count().where("count > 1").select("hash")
+        equal = equal.unionByName(single.join(again, "hash", "left_semi").select("id", "first", F.lit(1).alias("windows")))
     return marks.where(F.col("kind") != OPEN).select("id", "first", "windows").unionByName(equal)
 
 
