@@ -22,7 +22,7 @@ from tripweather.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
-    return without_poor_documents(docs, fit_quality(training_rows(spark, sf_dir)))
+    return without_poor_documents(docs, fit_quality(training_rows(spark, sf_dir), known="features"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -124,6 +124,23 @@ def test_ranking_separates_held_out_documents(spark):
         preference_ranking.fit_quality(docs.where("quality = 1"))
 
 
+def test_all_labelled_documents_set_the_accepting_score(spark):
+    docs = frame(spark, [words(i, 20 + i % 90) + " %" * (i % 7) for i in range(300)]).withColumn(
+        "quality", (F.col("doc_id") % 7 < 3).cast("int"))
+    model = preference_ranking.fit_quality(docs, most=60)
+    x = np.array([r.x for r in docs.select(preference_ranking.features(F.col("text")).alias("x")).collect()])
+    bad = docs.where("quality = 0").count() / 300
+    assert model.threshold == pytest.approx(np.quantile(x @ model.weights, [bad * 0.99, bad * 1.01]).mean(), abs=1e-9)
+
+
+def test_quantiles_are_exact(spark):
+    for size in (1, 7, 30_000):
+        raw = np.random.default_rng(size).normal(size=size).round(3)
+        scores = spark.createDataFrame([(float(v),) for v in raw], "raw double").persist()
+        for share in (0.0, 0.31234, 0.9995, 1.0):
+            assert preference_ranking.quantile(scores, share) == pytest.approx(np.quantile(raw, share), abs=1e-9)
+
+
 # --- repeated text
 
 def test_merge_gives_the_sorted_order_and_shared_lengths():

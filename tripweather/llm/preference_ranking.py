@@ -20,7 +20,7 @@ from tripweather.sources.tables import read_table
 
 #: Scores at or above this accept a document.
 ACCEPTED = 0.3
-#: Labelled documents that a fit looks at: those with the lowest hashes of their ids.
+#: Labelled documents that the weights are fitted to: those with the lowest hashes of their ids.
 MOST_LABELLED = 20_000
 #: Partners drawn from the other class for each labelled document.
 PARTNERS = 4
@@ -80,19 +80,36 @@ def preference_pairs(labelled: DataFrame, *, seed: int = 7) -> DataFrame:
         F.struct(F.transform(difference, lambda d: -d).alias("x"), F.lit(0.0).alias("label")))).alias("p")).select("p.*")
 
 
+def quantile(scores: DataFrame, share: float) -> float:
+    """Exact quantile of the column ``raw``.
+
+    An estimate gives bounds around it, so that only the few scores between
+    them have to be put in order in one place.
+    """
+    n = scores.count()
+    margin = 0.001 + 2 / n
+    near = [max(0.0, share - margin), min(1.0, share + margin)]
+    low, high = scores.agg(F.percentile_approx("raw", near, 10_000)).first()[0]
+    below, between = scores.agg(F.count_if(F.col("raw") < low), F.count_if(F.col("raw").between(low, high))).first()
+    place = (share * (n - 1) - below) / max(1, between - 1)
+    return scores.where(F.col("raw").between(low, high)).agg(F.percentile("raw", F.lit(min(1.0, max(0.0, place))))).first()[0]
+
+
 def fit_quality(labelled: DataFrame, *, text: str = "text", id: str = "doc_id", label: str = "quality",
-                most: int = MOST_LABELLED) -> QualityModel:
+                known: str | None = None, most: int = MOST_LABELLED) -> QualityModel:
     """Learn scores from labelled documents (1 is better than 0).
 
-    At most about ``most`` rows are used, drawn by the hash of their id.
-    Rows without a label are skipped.  Without both classes there is nothing
+    The weights come from at most about ``most`` rows, drawn by the hash of
+    their id; the score that accepts a document comes from all rows.
+    ``known`` names a column that has the features already, in place of the
+    text.  Rows without a label are skipped.  Without both classes there is nothing
     to compare, which is an error.
     """
-    rows = labelled.where(F.col(label).isin(0, 1))
-    step = max(1, -(-rows.count() // most))
-    sample = rows.where(F.pmod(F.xxhash64(F.col(id), F.lit(1)), F.lit(step)) == 0).select(
+    rows = labelled.where(F.col(label).isin(0, 1)).select(
         F.col(id).cast("string").alias("id"), F.col(label).cast("int").alias("label"),
-        features(F.col(text)).alias("x")).persist()
+        F.xxhash64(F.col(id), F.lit(1)).alias("draw"), (F.col(known) if known else features(F.col(text))).alias("x")).persist()
+    step = max(1, -(-rows.count() // most))
+    sample = rows.where(F.pmod("draw", F.lit(step)) == 0).drop("draw")
     if sample.select("label").distinct().count() < 2:
         raise ValueError("preferences need documents of both labels")
     pairs = preference_pairs(sample).select(array_to_vector("x").alias("features"), "label").coalesce(8)
@@ -100,10 +117,10 @@ def fit_quality(labelled: DataFrame, *, text: str = "text", id: str = "doc_id",
     model = QualityModel([float(w) for w in fit.coefficients], 0.0)
     raw = sum((F.col("x")[i] * w for i, w in enumerate(model.weights)), F.lit(0.0))
     # between the share of label 0 among the lowest scores and the next quantile above it
-    bad = sample.agg(F.avg(F.lit(1.0) - F.col("label"))).first()[0]
-    cuts = sample.select(raw.alias("raw")).agg(F.percentile("raw", F.array(F.lit(bad * 0.99), F.lit(min(1.0, bad * 1.01))))).first()[0]
-    model.threshold = float(sum(cuts) / 2)
-    sample.unpersist()
+    bad = rows.agg(F.avg(F.lit(1.0) - F.col("label"))).first()[0]
+    scores = rows.select(raw.alias("raw"))
+    model.threshold = (quantile(scores, bad * 0.99) + quantile(scores, min(1.0, bad * 1.01))) / 2
+    rows.unpersist()
     return model
 
 
@@ -126,9 +143,9 @@ def without_poor_documents(docs: DataFrame, model: QualityModel, *, text: str =
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled documents but for the held-out fifth."""
+    """Features of the labelled documents but for the held-out fifth; the join moves no texts."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out(F.col("doc_id")))
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return read_table(spark, data_dir, "documents").select("doc_id", features(F.col("text")).alias("features")).join(labels, "doc_id")
 
 
 def held_out(id: Column) -> Column:
@@ -138,7 +155,7 @@ def held_out(id: Column) -> Column:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones that are not held out."""
-    model = fit_quality(training_rows(spark, data_dir))
+    model = fit_quality(training_rows(spark, data_dir), known="features")
     docs = with_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"), model, column="score")
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                        (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
