@@ -203,6 +203,13 @@ def test_personal_data_is_found_and_masked(spark):
     assert personal_data.without_personal_data(docs).columns == docs.columns
 
 
+def test_words_behind_personal_data_count_too(spark):
+    # the number and the key are made up
+    texts = ["123-45-6789 is my SSN", "0123456789abcdef0123 (api key)", "123-45-6789" + " -" * 30 + " ssn"]
+    got = rows_by_id(personal_data.without_personal_data(frame(spark, texts)))
+    assert [got[i].text for i in range(3)] == ["[NATIONAL_ID] is my SSN", "[SECRET] (api key)", texts[2]]
+
+
 # --- pieces
 
 @pytest.fixture(scope="module")

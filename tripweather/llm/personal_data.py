@@ -16,7 +16,7 @@ from tripweather.sources.tables import read_table
 
 #: Proposals at or above this score are personal data.
 ACCEPTED = 0.5
-#: Characters before a span in which its context words count.
+#: Characters on either side of a span in which its context words count.
 CONTEXT_CHARS = 40
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "secret")
 
@@ -113,7 +113,8 @@ def _score(text: Column, span: Column, p: Proposal) -> Column:
     if p.context:
         start = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
         before = F.substr(text, start + 1, span["start"] - start)
-        score += F.when(F.lower(before).rlike(p.context), 0.4).otherwise(0.0)
+        after = F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+        score += F.when(F.lower(F.concat(before, F.lit("\n"), after)).rlike(p.context), 0.4).otherwise(0.0)
     return score
 
 
