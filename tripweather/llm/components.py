@@ -11,22 +11,36 @@ from tripweather.session import checkpoint_dir
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each id of the columns ``a`` and ``b`` can reach, as ``component``.
 
-    Labels spread along the links and then jump to the label of their label,
-    so long chains take few rounds.  Every round is written to the checkpoint
-    folder.  An empty table has no components.
+    Every id points to its smallest neighbour, which makes a forest, and then to
+    the root of its tree.  The links between trees are kept as links between
+    their roots, each once, and the same is done with those until none is left.
+    So redundant links go after one round.  Every round is written to the
+    checkpoint folder.  An empty table has no components.
     """
     checkpoint_dir(links.sparkSession)
-    both = links.select(F.explode(F.array(  # with a link to itself each id keeps its own label in sight
-        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
-        F.struct("a", F.col("a").alias("b")), F.struct(F.col("b").alias("a"), "b"))).alias("l")).select("l.*").distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.min("b").alias("component")).checkpoint()
-    total = None
+    # Larger ids point to smaller ones; a link to itself only says that the id exists.
+    left = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    roots = left.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", F.col("id").alias("component")).checkpoint()
+    left = left.where("a <> b")
+    while not left.isEmpty():
+        trees = _roots(left.groupBy("a").agg(F.min("b").alias("b")).checkpoint())
+        roots = _moved(roots, "component", trees).checkpoint()
+        left = _moved(_moved(left, "a", trees), "b", trees).where("a <> b").select(
+            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    return roots
+
+
+def _roots(parents: DataFrame) -> DataFrame:
+    """The root above every id ``a`` that points to a smaller id ``b``; each round doubles the way."""
     while True:
-        now = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-        if now == total:  # labels only ever get smaller
-            return labels.withColumnRenamed("a", "id")
-        total = now
-        near = both.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("component").alias("near"))
-        up = labels.select(F.col("a").alias("near"), F.col("component").alias("above"))
-        labels = near.join(up, "near", "left").select(
-            "a", F.least("near", F.coalesce("above", "near")).alias("component")).checkpoint()
+        up = parents.select(F.col("a").alias("b"), F.col("b").alias("above"))
+        higher = parents.join(up, "b", "left").select("a", F.coalesce("above", "b").alias("b"), F.col("above").isNotNull().alias("moved")).checkpoint()
+        parents = higher.select("a", "b")
+        if higher.where("moved").isEmpty():
+            return parents
+
+
+def _moved(rows: DataFrame, column: str, trees: DataFrame) -> DataFrame:
+    """The rows with the ids of a column replaced by the roots of their trees."""
+    root = trees.select(F.col("a").alias(column), F.col("b").alias("root"))
+    return rows.join(root, column, "left").withColumn(column, F.coalesce("root", column)).drop("root")

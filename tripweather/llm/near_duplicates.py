@@ -168,7 +168,10 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
     distinct = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
     keyed = distinct.select("first", F.explode("keys").alias("key"))
     met = keyed.groupBy("key").agg(F.min("first").alias("b"), F.max("first").alias("last")).where("b < last").select("key", "b")
-    clusters = connected_components(keyed.join(met, "key").where("first <> b").select(F.col("first").alias("a"), "b").distinct())
+    # All that a document meets is linked with the smallest of them, so most documents have one link.
+    near = keyed.join(met, "key").groupBy("first").agg(F.collect_set("b").alias("near"))  # VALUES ids at most
+    clusters = connected_components(near.select(
+        F.explode(F.array_union("near", F.array("first"))).alias("a"), F.array_min("near").alias("b")).where("a <> b").distinct())
 
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
