@@ -61,6 +61,13 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))
 
 
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970 to a wall-clock time, in whatever zone the session is."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.unix_date(F.to_date(col)).cast("long") * 86400 + F.hour(col) * 3600 + F.minute(col) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("long")
+
+
 def hour_label(hour: Column | str) -> Column:
     """Hour 7 as '07:00'; NULL stays NULL."""
     col = F.col(hour) if isinstance(hour, str) else hour

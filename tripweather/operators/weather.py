@@ -142,9 +142,12 @@ def monthly_summary(deduped: DataFrame) -> DataFrame:
 _DAY_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$"
 
 
-def cast_text(lines: DataFrame) -> DataFrame:
+def cast_text(lines: DataFrame, faults: str | None = None) -> DataFrame:
     """Type CSV text lines into a date and nine FLOAT measures.
 
+    ``faults`` names a column for the number of measures that hold text but no
+    number, white space and 'nan' aside.
+
     Bad text becomes NULL: 'nan' in any case, words, a non-ASCII minus,
     commas and empty fields all give NULL; other separators or impossible
     days give a NULL date.
@@ -152,8 +155,29 @@ def cast_text(lines: DataFrame) -> DataFrame:
     day_text = strip_space(F.col("date"))
     day = F.when(day_text.rlike(_DAY_TEXT),
                  F.try_to_date(F.regexp_extract(day_text, _DAY_TEXT, 1), "yyyy-MM-dd"))
-    return lines.select("file_name", "line_no", "location_id", day.alias("date"),
-                        *[parse_float(F.col(m)).alias(m) for m in MEASURES])
+    columns = ["file_name", "line_no", "location_id", day.alias("date"), *[parse_float(F.col(m)).alias(m) for m in MEASURES]]
+    if faults:
+        bad = [(parse_float(F.col(m)).isNull() & ~F.lower(strip_space(F.coalesce(m, F.lit("")))).isin("", "nan")).cast("long") for m in MEASURES]
+        columns.append(sum(bad[1:], bad[0]).alias(faults))
+    return lines.select(*columns)
+
+
+def file_accounts(typed: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each CSV file its lines, faults, and what became of its days.
+
+    A day counts as stored, as new if this is the first file by name that has
+    it, or as other.
+    """
+    held = stored.select("location_id", "date").distinct().withColumn("held", F.lit(True))
+    days = typed.where(F.col("date").isNotNull()).select("file_name", "location_id", "date").distinct()
+    first = days.groupBy("location_id", "date").agg(F.min("file_name").alias("first"))
+    counted = (days.join(first, ["location_id", "date"]).join(held, ["location_id", "date"], "left").groupBy("file_name").agg(
+        F.count("held").alias("stored_days"),
+        F.count(F.when(F.col("held").isNull() & (F.col("file_name") == F.col("first")), 1)).alias("new_days"),
+        F.count(F.when(F.col("held").isNull() & (F.col("file_name") != F.col("first")), 1)).alias("other_days")))
+    lines = typed.groupBy("file_name").agg(F.count("*").alias("lines"), F.count(F.when(F.col("date").isNull(), 1)).alias("bad_dates"),
+                                           F.sum("bad_values").alias("bad_values"))
+    return lines.join(counted, "file_name", "left").fillna(0, ["stored_days", "new_days", "other_days"])
 
 
 def first_line_per_day(typed: DataFrame) -> DataFrame:

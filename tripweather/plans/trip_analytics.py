@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripweather.operators import fleet as fl
 from tripweather.operators import quality as qa
 from tripweather.operators import trips as tr
 from tripweather.operators.store import TripStore
@@ -114,6 +115,16 @@ def _fresh(spark: SparkSession, data_dir: str, name: str) -> str:
     return work_dir(spark, "quarantine", data_key(data_dir), f"{name}-{uuid.uuid4().hex[:8]}")
 
 
+def fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's most cabs with passengers at once, and the hours that they drove."""
+    return fl.fleet_in_use(fl.driven_trips(read_table(spark, data_dir, "trip_records")))
+
+
+def zone_cab_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cabs that each zone must hold at midnight so that every pickup of the day finds one."""
+    return fl.zone_cab_shortfall(fl.driven_trips(read_table(spark, data_dir, "trip_records")))
+
+
 def trip_store_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load every trip file into a month-partitioned store and return its rows."""
     store = TripStore(spark, root or work_dir(spark, "trip_store_full", data_key(data_dir)),

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripweather.functions.expressions import last_complete_month, months_between
+from tripweather.functions.expressions import last_complete_month, month_text, months_between
+from tripweather.operators import demand
+from tripweather.operators import restatement as rs
 from tripweather.operators import trip_weather as tw
 from tripweather.operators import trips as tr
 from tripweather.operators import weather as wx
+from tripweather.operators.month_table import MonthTable
 from tripweather.operators.store import default_store
-from tripweather.schemas import CITY_LOCATION
+from tripweather.operators.weather_history import as_of, versions
+from tripweather.schemas import CITY_LOCATION, MEASURES, TRIP_WEATHER_SCHEMA
 from tripweather.session import data_key, work_dir
 from tripweather.sources.tables import read_table
 
@@ -23,12 +28,12 @@ def trip_weather_table(spark: SparkSession, data_dir: str) -> str:
     return work_dir(spark, "trip_weather", data_key(data_dir))
 
 
-def write_trip_weather(rows: DataFrame, target: str) -> None:
-    """Replace the months present in ``rows`` in the month-partitioned table."""
-    (rows.withColumn("month", F.date_format("date", "yyyy-MM"))
-     .repartition("month").sortWithinPartitions("date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(target))
+def write_trip_weather(rows: DataFrame, target: str, months: list[str],
+                       schema: T.StructType = TRIP_WEATHER_SCHEMA) -> MonthTable:
+    """Replace the given months of the table; one without rows becomes empty."""
+    table = MonthTable(rows.sparkSession, target, schema, "month")
+    table.replace(rows.withColumn("month", month_text("date")), months, "date")
+    return table
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -61,7 +66,7 @@ def monthly_trip_weather(spark: SparkSession, data_dir: str, month: str = DEFAUL
         month = last_complete_month(run_date)
     own, weather = _stored_months(spark, data_dir, month, month)
     rows = tw.trip_weather(own, weather, month, month, location)
-    write_trip_weather(rows, trip_weather_table(spark, data_dir))
+    write_trip_weather(rows, trip_weather_table(spark, data_dir), [month])
     return rows
 
 
@@ -78,7 +83,7 @@ def trip_weather_backfill(spark: SparkSession, data_dir: str, first_month: str =
         first_month = last_month[:4] + "-01"
     own, weather = _stored_months(spark, data_dir, first_month, last_month)
     rows = tw.trip_weather(own, weather, first_month, last_month, location)
-    write_trip_weather(rows, trip_weather_table(spark, data_dir))
+    write_trip_weather(rows, trip_weather_table(spark, data_dir), months_between(first_month, last_month))
     return rows
 
 
@@ -111,3 +116,46 @@ def temperature_band_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return tw.solve_regression(tw.demand_regression(_days(spark, data_dir)))
+
+
+#: When the monthly report was given out: 03:00 UTC on the first of each month.
+REPORT_TIMES = tuple(f"2024-{m:02d}-01 03:00:00 UTC" for m in range(2, 9))
+
+
+def trip_weather_as_of(spark: SparkSession, data_dir: str, instants=REPORT_TIMES, location: str = CITY_LOCATION) -> DataFrame:
+    """The trip-weather report as it stood at earlier instants, with the weather known then."""
+    records = read_table(spark, data_dir, "trip_records")
+    here = lambda table: read_table(spark, data_dir, table).where(F.col("location_id") == location)
+    history = versions(wx.decode_payloads(here("weather_payloads")), here("weather_store"))
+    times = spark.createDataFrame([(t,) for t in instants], "as_of string").select(F.col("as_of").cast("timestamp"))
+    counts = tr.daily_counts(tr.own_month_trips(records)).withColumnRenamed("pickup_date", "date")
+    known = as_of(history, times).join(rs.file_months(records), month_text("date") == F.col("file_month"), "left_semi")
+    return known.join(counts, "date", "left").select(
+        "as_of", "date", "trip_count", "version", F.col("valid_from").alias("known_since"), *MEASURES)
+
+
+def trip_weather_restatement(spark: SparkSession, data_dir: str, target: str | None = None, location: str = CITY_LOCATION) -> DataFrame:
+    """Every date of the months that have a trip file, with each trip once and the best-known weather.
+
+    The restated months replace those of the table at ``target``.  Trips without a
+    pickup time or outside those months are set aside.
+    """
+    records, payloads = read_table(spark, data_dir, "trip_records"), read_table(spark, data_dir, "weather_payloads")
+    folder = work_dir(spark, "restatement", data_key(data_dir))
+    months = rs.file_months(records)
+    rs.unplaced_trips(records, months).write.mode("overwrite").parquet(f"{folder}/unplaced_trips")
+    wx.reject_payloads(payloads).write.mode("overwrite").parquet(f"{folder}/unusable_payloads")
+    here = F.col("location_id") == location
+    weather = wx.upsert_latest(wx.dedupe_store(read_table(spark, data_dir, "weather_store").where(here)), wx.decode_payloads(payloads.where(here)))
+    rows = rs.restated_days(records, months, weather)
+    schema = T.StructType([*rows.schema.fields, T.StructField("month", T.StringType())])
+    names = [r.file_month for r in months.collect()]  # one for each file
+    table = write_trip_weather(rows, target or f"{folder}/trip_weather", names, schema)
+    return table.read(names).drop("month")
+
+
+def hourly_demand_model(spark: SparkSession, data_dir: str, location: str = CITY_LOCATION) -> DataFrame:
+    """Trips of every hour beside what hour, weekday, temperature and rain lead one to expect."""
+    records = read_table(spark, data_dir, "trip_records")
+    readings = demand.usable_readings(read_table(spark, data_dir, "weather_hourly").where(F.col("location_id") == location), rs.file_months(records))
+    return demand.expected_trips(demand.counted_hours(readings, tr.own_month_trips(records)))

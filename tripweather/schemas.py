@@ -91,6 +91,28 @@ WEATHER_STORE_SCHEMA = T.StructType([
     *_FLOATS,
 ])
 
+# Daily trip counts beside the weather, kept by month.
+TRIP_WEATHER_SCHEMA = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("trip_count", T.LongType()),
+    *_FLOATS,
+    T.StructField("month", T.StringType()),
+])
+
+WEATHER_HOURLY_SCHEMA = T.StructType([
+    T.StructField("location_id", T.StringType()),
+    T.StructField("observed_at", T.TimestampType()),
+    T.StructField("utc_offset_seconds", T.IntegerType()),
+    T.StructField("temperature_2m", T.FloatType()),
+    T.StructField("precipitation", T.FloatType()),
+])
+
+TRIP_LOAD_SCHEMA = T.StructType([
+    T.StructField("load_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("source_month", T.StringType()),
+])
+
 TRIP_REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -114,4 +136,6 @@ TABLE_SCHEMAS = {
     "weather_store": WEATHER_STORE_SCHEMA,
     "trip_requests": TRIP_REQUEST_SCHEMA,
     "catalog_tables": CATALOG_TABLE_SCHEMA,
+    "weather_hourly": WEATHER_HOURLY_SCHEMA,
+    "trip_loads": TRIP_LOAD_SCHEMA,
 }
