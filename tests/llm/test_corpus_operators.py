@@ -290,6 +290,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.without_near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_no_text_is_lost_where_ids_repeat(spark):
+    long, other, third = words(70, 50), words(71, 50), words(72, 50)
+    rows = [(1, long), (1, long), (1, other), (2, other), (2, third), (3, third + " end"), (4, ""), (4, ""), (5, ""), (None, long), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    kept = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted(((r.doc_id or 0, r.text or "") for r in kept)) == sorted(
+        [(1, long), (1, other), (2, third), (4, ""), (5, ""), (0, long), (0, "")])
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.id: r.component for r in components.connected_components(links).collect()} == {
@@ -302,12 +311,29 @@ def test_threads_follow_the_quotes(spark):
     rows = [(1, 0, "user", "How do I\nsort this?"), (1, 1, "user", "Another matter"), (1, 2, "assistant", "> How do I\n> sort  THIS?\nWith sorted()."),
             (1, 3, "user", ">> How do I\n>> sort this?\n> With sorted().\nThanks"), (1, 4, "user", "> another matter\nSame here"),
             (1, 5, "user", "> never said\nHm"), (1, 5, "user", "> never said\nHm"), (2, 0, None, None), (None, None, "user", "lost")]
-    got = quoted_threads.threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
-    found = {(r.conv_id, r.thread_turn): [(m.turn, m.parent_turn, m.text) for m in r.messages] for r in got}
-    assert found == {
-        (1, 0): [(0, None, "How do I\nsort this?"), (2, 0, "With sorted()."), (3, 2, "Thanks")],
-        (1, 1): [(1, None, "Another matter"), (4, 1, "Same here")], (1, 5): [(5, None, "Hm")],
-        (2, 0): [(0, None, "")], (None, None): [(None, None, "lost")]}
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.thread_turn, r.turn, r.parent_turn, r.text) for r in quoted_threads.threads(messages).collect()}
+    assert got == {
+        (1, 0, 0, None, "How do I\nsort this?"), (1, 0, 2, 0, "With sorted()."), (1, 0, 3, 2, "Thanks"),
+        (1, 1, 1, None, "Another matter"), (1, 1, 4, 1, "Same here"), (1, 5, 5, None, "> never said\nHm"),
+        (2, 0, 0, None, ""), (None, None, None, None, "lost")}
+    assert quoted_threads.threads(messages).count() == 8 and quoted_threads.threads(messages.limit(0)).count() == 0
+
+
+def test_only_proven_quotes_are_cut(spark):
+    """Shell lines and control characters stay; quoting a conversation and cutting the quotes gives it back."""
+    pick = random.Random(3)
+    said = ["Why?\n>>> import os\n>>> os.getcwd()\nthanks\r", "\x01 odd \x02", "x > y"] + [
+        "\n".join(words(pick.random(), pick.randint(1, 9)) for _ in range(pick.randint(1, 5))) for _ in range(30)]
+    quote = lambda text: "\n".join("> " + x for x in text.split("\n"))
+    sent, parents = [said[0]], [None]
+    for k in range(1, len(said)):
+        parents.append(pick.randrange(k))
+        sent.append(quote(sent[parents[k]]) + "\n" + said[k])
+    rows = [(1, k, "user", t) for k, t in enumerate(sent)]
+    got = {r.turn: r for r in quoted_threads.threads(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()}
+    assert [got[k].text.strip() for k in range(len(said))] == [t.strip() for t in said]
+    assert [got[k].parent_turn for k in range(len(said))] == parents and {r.thread_turn for r in got.values()} == {0}
 
 
 def test_roots_of_long_and_short_threads(spark):

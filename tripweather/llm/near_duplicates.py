@@ -139,60 +139,84 @@ def _linked_in_blocks(size: int, percent: int):
         block, rows = None, []
         for batch in batches:
             keys = list(zip(*(batch.column(k).to_pylist() for k in range(3))))
-            for key, id, text in zip(keys, batch.column(3).to_pylist(), batch.column(4).to_pylist()):
+            for key, number, text in zip(keys, batch.column(3).to_pylist(), batch.column(4).to_pylist()):
                 if key != block:
                     if len(rows) > 1:
                         yield links(rows)
                     block, rows = key, []
-                rows.append((id, text))
+                if not rows or rows[-1][0] != number:  # repeated rows have the same number
+                    rows.append((number, text))
         if len(rows) > 1:
             yield links(rows)
 
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle_words: int = 5,
-                          percent: int = 80) -> DataFrame:
-    """One row per document: ``n_shingles`` and ``component_id``, the smallest id it is linked with.
+def _grouped(docs: DataFrame, id: str, text: str, shingle_words: int, percent: int) -> DataFrame:
+    """Rows of ``id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Documents are linked when the intersection of their shingle sets has at
-    least ``percent`` of the union; links join up.  Null, empty and blank
-    texts have no shingles and are linked with nothing.  Repeated rows are
-    kept and share a component.  Ids are whole numbers.
+    Texts with equal shingle sets form a class with a number of its own, so it
+    does not matter if an id belongs to several texts.  Of each component the
+    text with the smallest id is kept, and so is each text without shingles.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    own = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = own.select("id", _signed(F.col("text"), shingle_words).alias("s")).select("id", "s.*").checkpoint()
-    same = ["n_shingles", "set_a", "set_b"]
-    distinct = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
-    keyed = distinct.select("first", F.explode("keys").alias("key"))
-    met = keyed.groupBy("key").agg(F.min("first").alias("b"), F.max("first").alias("last")).where("b < last").select("key", "b")
-    # All that a document meets is linked with the smallest of them, so most documents have one link.
-    near = keyed.join(met, "key").groupBy("first").agg(F.collect_set("b").alias("near"))  # VALUES ids at most
+    checkpoint_dir(docs.sparkSession)
+    own = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+    signed = own.select("id", "text_hash", _signed(F.col("text"), shingle_words).alias("s")).select("id", "text_hash", "s.*").checkpoint()
+    same, doc = ["n_shingles", "set_a", "set_b"], ["id", "text_hash"]
+    classes = (signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min(F.struct(*doc)).alias("doc"), F.first("keys").alias("keys"))
+               .withColumn("number", F.monotonically_increasing_id()).checkpoint())
+    keyed = classes.select("number", F.explode("keys").alias("key"))
+    met = keyed.groupBy("key").agg(F.min("number").alias("b"), F.max("number").alias("last")).where("b < last").select("key", "b")
+    # All that a text meets is linked with the smallest of them, so most texts have one link.
+    near = keyed.join(met, "key").groupBy("number").agg(F.collect_set("b").alias("near"))  # VALUES numbers at most
     clusters = connected_components(near.select(
-        F.explode(F.array_union("near", F.array("first"))).alias("a"), F.array_min("near").alias("b")).where("a <> b").distinct())
+        F.explode(F.array_union("near", F.array("number"))).alias("a"), F.array_min("near").alias("b")).where("a <> b").distinct())
 
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(  # blocks are compared two by two
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block))
-    dealt = clusters.join(sizes, "component").select("id", "component", block.alias("block"), F.explode(others).alias("other"))
-    pairs = dealt.join(own, "id").select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "text")
-    links = pairs.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "id").mapInArrow(
+    dealt = clusters.join(sizes, "component").select(F.col("id").alias("number"), "component", block.alias("block"), F.explode(others).alias("other"))
+    pairs = dealt.join(classes.select("number", "doc.*"), "number").join(own, doc).select(
+        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "number", "text")
+    links = pairs.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "number").mapInArrow(
         _linked_in_blocks(shingle_words, percent), "a bigint, b bigint")
-    groups = connected_components(links)
-    named = distinct.join(groups, distinct["first"] == groups["id"], "left").select(
-        *same, F.coalesce("component", "first").alias("component"))
-    return signed.join(named, same, "left").select(
-        F.col("id").alias(id), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    groups = connected_components(links).withColumnRenamed("id", "number")
+    named = classes.join(groups, "number", "left").select(*same, "doc", F.coalesce("component", "number").alias("component"))
+    first = named.groupBy("component").agg(F.min("doc").alias("first"))
+    found = signed.join(named.join(first, "component").select(*same, "first"), same, "left")
+    return found.select(*doc, "n_shingles", F.coalesce("first.id", "id").alias("component_id"),
+                        (F.col("first").isNull() | (F.struct(*doc) == F.col("first"))).alias("kept"))
+
+
+def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle_words: int = 5,
+                          percent: int = 80) -> DataFrame:
+    """One row per document: ``n_shingles`` and ``component_id``, the smallest id it is linked with.
+
+    Documents are linked when the intersection of their shingle sets has at
+    least ``percent`` of the union; links join up.  Null, empty and blank
+    texts have no shingles and are linked with nothing.  Repeated rows are
+    kept and share a component.  Ids are whole numbers; a row without one is looked
+    up among the others but links nothing.
+    """
+    return _grouped(docs, id, text, shingle_words, percent).select(F.col("id").alias(id), "n_shingles", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, *, id: str = "doc_id", **options) -> DataFrame:
-    """One document of each near-duplicate group, with all its columns: the one with the smallest id."""
-    groups = near_duplicate_groups(docs, id=id, **options)
-    return docs.join(groups.where(F.col("component_id") < F.col(id)).select(id), id, "left_anti").select(*docs.columns)
+def without_near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle_words: int = 5,
+                            percent: int = 80) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns: the one with the smallest id.
+
+    Rows are chosen by id and text, so an id that belongs to two different texts
+    loses neither.  Of rows with the same id and text one stays; rows without an
+    id all stay.
+    """
+    found = _grouped(docs, id, text, shingle_words, percent).where("id IS NOT NULL").groupBy("id", "text_hash").agg(
+        F.first("kept").alias("kept"), F.count("*").alias("copies")).checkpoint()
+    row = [F.col(id).cast("long").alias("id"), F.xxhash64(text).alias("text_hash")]
+    marked = docs.select(F.struct(*docs.columns).alias("row"), *row)
+    once = marked.join(found.where("NOT kept OR copies > 1"), ["id", "text_hash"], "left_anti")
+    repeated = marked.join(found.where("kept AND copies > 1"), ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"])
+    return once.unionByName(repeated).select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

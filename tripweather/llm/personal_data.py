@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweather.llm.arrays import bound, running
 from tripweather.sources.tables import read_table
 
 #: Proposals at or above this score are personal data.
@@ -20,7 +21,11 @@ ACCEPTED = 0.5
 CONTEXT_CHARS = 40
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "secret")
 
-_SPAN = "array<struct<start:int,end:int,found:string>>"
+#: Characters of a segment of text.
+SEGMENT = 1000
+
+_SPAN = "struct<start:int,end:int,found:string>"
+_FOUND = "struct<start:int,rank:int,end:int,kind:string>"
 
 
 @dataclass(frozen=True)
@@ -68,17 +73,22 @@ def pattern_spans(text: Column, pattern: str) -> Column:
 
     Places follow from the lengths of the texts between the matches.
     """
-    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.aggregate(
-        F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("found")),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")),
-        lambda s, m: F.struct(
-            (s["at"] + F.length(m["gap"]) + F.length(m["found"])).alias("at"),
-            F.concat(s["spans"], F.array(F.struct(
-                (s["at"] + F.length(m["gap"])).alias("start"),
-                (s["at"] + F.length(m["gap"]) + F.length(m["found"])).alias("end"),
-                m["found"].alias("found")))).alias("spans")),
-        lambda s: s["spans"])
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    matches = bound(found, lambda own: F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(own)).alias("gap"), own.alias("found")))
+    start = lambda at, m: at + F.length(m["gap"])
+    return running(matches, F.lit(0), _SPAN, lambda at, m: start(at, m) + F.length(m["found"]), lambda at, m: F.struct(
+        start(at, m).alias("start"), (start(at, m) + F.length(m["found"])).alias("end"), m["found"].alias("found")))
+
+
+def _segments(text: Column) -> Column:
+    """The text in segments of ``SEGMENT`` characters, so that a place in it is found at once."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{SEGMENT}}}"), F.lit(0))
+
+
+def _part(segments: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` (excluded) of a text in segments."""
+    first, last = F.floor(start / SEGMENT).cast("int"), F.floor(end / SEGMENT).cast("int")
+    return F.substr(F.array_join(F.slice(segments, first + 1, last - first + 1), ""), start - first * SEGMENT + 1, end - start)
 
 
 def _digits(found: Column) -> Column:
@@ -106,14 +116,13 @@ def _confirmed(found: Column, checksum: str) -> Column:
     return F.lit(True)
 
 
-def _score(text: Column, span: Column, p: Proposal) -> Column:
+def _score(segments: Column, span: Column, p: Proposal) -> Column:
     score = F.lit(float(p.score))
     if p.checksum:
         score += F.when(_confirmed(span["found"], p.checksum), 0.5).otherwise(-1.0)
     if p.context:
-        start = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substr(text, start + 1, span["start"] - start)
-        after = F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+        before = _part(segments, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
+        after = _part(segments, span["end"], span["end"] + CONTEXT_CHARS)
         score += F.when(F.lower(F.concat(before, F.lit("\n"), after)).rlike(p.context), 0.4).otherwise(0.0)
     return score
 
@@ -122,12 +131,27 @@ def _proposed(text: Column, proposals: tuple[Proposal, ...]) -> Column:
     """Accepted spans of some proposals, by place and kind."""
 
     def accepted(p: Proposal) -> Column:
-        spans = F.filter(pattern_spans(text, p.pattern), lambda s: _score(text, s, p) >= ACCEPTED)
+        score = lambda segments: F.filter(pattern_spans(text, p.pattern), lambda s: _score(segments, s, p) >= ACCEPTED)
+        spans = bound(_segments(text), score) if p.context else score(None)
         named = F.transform(spans, lambda s: F.struct(
             s["start"], F.lit(KINDS.index(p.kind)).alias("rank"), s["end"], F.lit(p.kind).alias("kind")))
         return F.when(text.rlike(p.needs), named).otherwise(F.lit(None))
 
-    return F.sort_array(F.array_distinct(F.flatten(F.array_compact(F.array(*map(accepted, proposals))))))
+    spans = F.sort_array(F.flatten(F.array_compact(F.array(*map(accepted, proposals)))))
+    return bound(spans, lambda own: F.filter(own, lambda s, i: (i == 0) | (s != F.get(own, F.greatest(i - 1, F.lit(0))))))
+
+
+def _apart(scored: Column, certain: Column) -> Column:
+    """The scored spans that overlap no certain one, found in one pass from each side."""
+    mark = lambda spans, more: F.transform(spans, lambda s: F.struct(s["start"], F.lit(more).alias("more"), s.alias("span"), F.lit(False).alias("hit")))
+    kind = f"struct<start:int,more:int,span:{_FOUND},hit:boolean>"
+    emit = lambda x, hit: F.struct(x["start"], x["more"], x["span"], (x["hit"] | hit).alias("hit"))
+    ends = lambda far, x: F.when(x["more"] == 0, F.greatest(far, x["span"]["end"])).otherwise(far)
+    starts = lambda near, x: F.when(x["more"] == 0, x["start"]).otherwise(near)
+    both = running(F.sort_array(F.concat(mark(certain, 0), mark(scored, 1))), F.lit(0), kind, ends, lambda far, x: emit(x, x["start"] < far))
+    both = running(F.reverse(both), F.lit(2**31 - 1), kind, starts, lambda near, x: emit(x, near < x["span"]["end"]))
+    alone = F.transform(F.filter(both, lambda x: (x["more"] == 1) & ~x["hit"]), lambda x: x["span"])
+    return F.when((F.size(scored) > 0) & (F.size(certain) > 0), alone).otherwise(scored)
 
 
 def with_personal_data(docs: DataFrame, *, text: str = "text", column: str = "personal_data") -> DataFrame:
@@ -135,15 +159,14 @@ def with_personal_data(docs: DataFrame, *, text: str = "text", column: str = "pe
 
     A span has ``start``, ``end`` (behind its last character) and ``kind``.
     Scored spans that overlap a certain one are left out.  Null and empty
-    texts have no spans; other columns stay as they are.
+    texts have no spans; other columns and repeated rows stay as they are, and
+    an empty table stays empty.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     proposed = docs.withColumns({"__certain": _proposed(whole, CERTAIN), "__scored": _proposed(whole, SCORED)})
-    more = F.filter("__scored", lambda s: ~F.exists(
-        "__certain", lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
     return proposed.withColumn(column, F.struct(
-        F.col("__certain").alias("certain"), F.sort_array(F.concat("__certain", more)).alias("all"))).drop(
-        "__certain", "__scored")
+        F.col("__certain").alias("certain"),
+        F.sort_array(F.concat("__certain", _apart(F.col("__scored"), F.col("__certain")))).alias("all"))).drop("__certain", "__scored")
 
 
 def spans_text(spans: Column) -> Column:
@@ -153,15 +176,12 @@ def spans_text(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, such as ``[EMAIL]``; overlapping spans become one."""
-    parts = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda s, x: F.struct(
-            F.greatest(s["at"], x["end"]).alias("at"),
-            F.when(x["start"] < s["at"], s["parts"]).otherwise(F.concat(s["parts"], F.array(
-                F.substr(text, s["at"] + 1, x["start"] - s["at"]),
-                F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]"))))).alias("parts")),
-        lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1)))
-    return F.when(F.size(spans) > 0, parts).otherwise(text)
+    def parts(segments: Column) -> Column:
+        return running(spans, F.lit(0), "string", lambda at, x: F.greatest(at, x["end"]), lambda at, x: F.when(x["start"] < at, "").otherwise(
+            F.concat(_part(segments, at, x["start"]), F.lit("["), F.upper(x["kind"]), F.lit("]"))))
+
+    last = F.array_max(F.transform(spans, lambda x: x["end"]))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(bound(_segments(text), parts), ""), F.substr(text, last + 1))).otherwise(text)
 
 
 def without_personal_data(docs: DataFrame, *, text: str = "text") -> DataFrame:

@@ -2,8 +2,8 @@
 
 Replies repeat what they answer behind ``>`` signs, one more for each level.
 Quoted passages are normalised, hashed and looked up among what earlier
-messages of the conversation said themselves.  With the links known, the
-quotes are cut and the messages put in the order of their threads.
+messages of the conversation hold.  With the links known, the quotes that were
+found are cut and the messages put in the order of their threads.
 """
 
 from __future__ import annotations
@@ -11,30 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripweather.llm.arrays import bound
 from tripweather.session import checkpoint_dir
 
 _QUOTE = r"^(?:[\x20\t]?>)+[\x20\t]?"
-#: Messages of a thread in one row of the result.
-PART_TURNS = 256
 
 
 def passages(text: Column) -> Column:
-    """Runs of lines with the same quote level, as an array of ``level`` and ``body``."""
-    lines = F.split(F.translate(F.coalesce(text, F.lit("")), "\x01\x02\r", ""), "\n")
-    marked = F.transform(lines, lambda x: F.struct(
+    """Runs of lines with the same quote level: ``level``, ``body`` and the numbers of the ``first`` and ``last`` line."""
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(x, _QUOTE, 0), "[^>]", "")).alias("level"),
         F.regexp_replace(x, _QUOTE, "").alias("body")))
-    return F.transform(
-        F.array_remove(F.split(F.array_join(_joined(marked), ""), "\x01"), ""),
-        lambda p: F.struct(F.split(p, "\x02")[0].cast("int").alias("level"), F.split(p, "\x02")[1].alias("body")))
 
+    def runs(m: Column) -> Column:
+        changes = F.filter(F.sequence(F.lit(0), F.size(m) - 1), lambda i: (i == 0) | (
+            F.get(m, i)["level"] != F.get(m, F.greatest(i - 1, F.lit(0)))["level"]))
+        return bound(changes, lambda at: F.zipbound(at, F.concat(F.slice(at, 2, F.size(at)), F.array(F.size(m))), lambda i, j: F.struct(
+            F.get(m, i)["level"].alias("level"), F.array_join(F.slice(m, i + 1, j - i)["body"], "\n").alias("body"),
+            i.alias("first"), (j - 1).alias("last"))))
 
-def _joined(marked: Column) -> Column:
-    """Each line behind its separator: a line feed, or a mark with the level where that changes."""
-    before = F.concat(F.array(F.struct(F.lit(-1).alias("level"), F.lit("").alias("body"))), marked)
-    return F.zip_with(marked, F.slice(before, 1, F.size(marked)), lambda x, y: F.concat(
-        F.when(x["level"] == y["level"], F.lit("\n")).otherwise(
-            F.concat(F.lit("\x01"), x["level"].cast("string"), F.lit("\x02"))), x["body"]))
+    return bound(lines, runs)
 
 
 def fingerprint(body: Column) -> Column:
@@ -42,30 +38,32 @@ def fingerprint(body: Column) -> Column:
     return F.md5(F.trim(F.regexp_replace(F.lower(body), r"\s+", " ")).cast("binary"))
 
 
-def _keys(found: DataFrame) -> DataFrame:
-    """The passages and their single lines as hashed keys; lines count less (``part`` 1)."""
-    lines = F.transform(F.split("p.body", "\n"), lambda x: F.struct(x.alias("body"), F.lit(1).alias("part")))
-    each = F.concat(F.array(F.struct(F.col("p.body").alias("body"), F.lit(0).alias("part"))), lines)
-    return found.select("conv_id", "turn", F.col("p.level").alias("level"), F.explode(F.array_distinct(each)).alias("k")).where(
-        F.length(F.trim(F.col("k.body"))) > 0).select("conv_id", "turn", "level", "k.part", fingerprint(F.col("k.body")).alias("key"))
+def hashed_passages(messages: DataFrame) -> DataFrame:
+    """Every passage of every message and its single lines (``part`` 1) as hashed keys, with the lines that they cover."""
+    found = messages.select("conv_id", "turn", F.explode(passages(F.col("text"))).alias("p"))
+    part = lambda body, number, first, last: F.struct(body.alias("body"), F.lit(number).alias("part"), first.alias("first"), last.alias("last"))
+    whole = part(F.col("p.body"), 0, F.col("p.first"), F.col("p.last"))
+    lines = F.when(F.col("p.first") < F.col("p.last"), F.transform(F.split("p.body", "\n"), lambda x, i: part(
+        x, 1, F.col("p.first") + i, F.col("p.first") + i))).otherwise(F.array())
+    return found.select("conv_id", "turn", "p.level", F.explode(F.concat(F.array(whole), lines)).alias("k")).where(
+        F.length(F.trim("k.body")) > 0).select(
+        "conv_id", "turn", "level", "k.part", "k.first", "k.last", fingerprint(F.col("k.body")).alias("key"))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """For each message that quotes an earlier one: its ``parent_turn``.
+    """For each message that quotes an earlier one: its ``parent_turn`` and the numbers of the quoted lines in ``cut``.
 
-    A passage belongs to the first message of the conversation that said it.
+    A passage belongs to the first message of the conversation that holds it.
     The parent is the origin of the least nested quote; whole passages count
     before single lines, and later messages before earlier ones.
     """
-    said = messages.select("conv_id", "turn", F.explode(passages(F.col("text"))).alias("p"))
-    quoted = messages.where(F.contains(F.col("text"), F.lit(">"))).select(
-        "conv_id", "turn", F.explode(passages(F.col("text"))).alias("p"))
-    origins = _keys(said.where("p.level = 0")).groupBy("conv_id", "key").agg(F.min("turn").alias("origin"))
-    quotes = _keys(quoted.where("p.level > 0")).groupBy("conv_id", "turn", "key").agg(
-        F.min(F.col("level") * 2 + F.col("part")).alias("rank"))
-    return quotes.join(origins, ["conv_id", "key"]).where("origin < turn").groupBy("conv_id", "turn").agg(
-        F.min(F.struct("rank", (-F.col("origin")).alias("later"), "origin")).alias("best")).select(
-        "conv_id", "turn", F.col("best.origin").alias("parent_turn"))
+    keys = hashed_passages(messages).checkpoint()
+    origins = keys.groupBy("conv_id", "key").agg(F.min("turn").alias("origin"))
+    quotes = keys.where("level > 0").join(origins, ["conv_id", "key"]).where("origin < turn")
+    rank = F.struct(F.col("level") * 2 + F.col("part"), -F.col("origin"))
+    return quotes.groupBy("conv_id", "turn").agg(
+        F.min_by("origin", rank).alias("parent_turn"),
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("cut"))
 
 
 def thread_roots(links: DataFrame) -> DataFrame:
@@ -90,25 +88,25 @@ def thread_roots(links: DataFrame) -> DataFrame:
 
 def threads(messages: DataFrame, *, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
             text: str = "text") -> DataFrame:
-    """Conversations in reply order without quotes.
-
-    Each row is a thread (``conv_id``, ``thread_turn``: the turn that began
-    it), or a ``part`` of ``PART_TURNS`` turns of a long one, with
-    ``messages`` as an array of turn, role, parent_turn and text.  A reply
-    comes after what it answers.  Messages without a known quote begin a
-    thread of their own; exactly repeated rows count once; a null text is an
-    empty message and other columns are ignored.
+    """Conversations in reply order without quotes, one row for each message.
+
+    ``thread_turn`` is the message that began the thread and ``parent_turn`` the
+    one answered; ``conv_id``, ``thread_turn`` and ``turn`` in this order sort
+    every reply behind what it answers.  Only quotes of earlier messages are cut.
+    Other lines behind ``>`` signs, such as those of a shell or of a text from
+    elsewhere, stay as they were written.  Messages without a known quote begin
+    a thread of their own; exactly repeated rows count once; a null text is an
+    empty message, and an empty table has no threads.  Other columns are ignored.
     """
     own = messages.select(F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"), F.col(role).alias("role"),
                           F.coalesce(F.col(text), F.lit("")).alias("text"))
     checkpoint_dir(messages.sparkSession)
     links = reply_links(own).checkpoint()
-    linked = thread_roots(links)
-    # only what a message says itself is shuffled; the hash tells apart messages that differ in their quotes
-    said = F.array_join(F.transform(F.filter(passages(F.col("text")), lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
-    bare = own.select("conv_id", "turn", "role", F.trim(said).alias("text"), F.xxhash64("text").alias("whole"))
-    placed = bare.join(linked, ["conv_id", "turn"], "left").select(
-        "conv_id", F.coalesce("root_turn", "turn").alias("thread_turn"), F.floor(F.col("turn") / PART_TURNS).alias("part"),
-        F.struct("turn", "role", "parent_turn", "text", "whole").alias("m"))
-    return placed.groupBy("conv_id", "thread_turn", "part").agg(F.transform(
-        F.sort_array(F.collect_set("m")), lambda m: m.dropFields("whole")).alias("messages"))
+    linked = thread_roots(links.drop("cut")).join(links.select("conv_id", "turn", "cut"), ["conv_id", "turn"])
+    kept = bound(F.split("text", "\n"), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cut"), lambda i: F.get(lines, i)))
+    said = F.regexp_replace(F.array_join(kept, "\n"), r"^\s*\n|\s+$", "")
+    found = own.join(linked, ["conv_id", "turn"], "left").dropDuplicates(["conv_id", "turn", "role", "text"])
+    return found.select(
+        "conv_id", F.coalesce("root_turn", "turn").alias("thread_turn"), "turn", "role", "parent_turn",
+        F.when(F.col("cut").isNull(), F.col("text")).otherwise(said).alias("text"))
