@@ -120,8 +120,10 @@ def test_ranking_separates_held_out_documents(spark):
     assert np.mean([(r.quality_score >= preference_ranking.ACCEPTED) == (r.quality == 1) for r in judged]) > 0.95
     odd = preference_ranking.with_quality(frame(spark, [None, "", "\n", "a" * 100_000]), model).collect()
     assert all(0 <= r.quality_score <= 1 for r in odd)
-    with pytest.raises(ValueError):
-        preference_ranking.fit_quality(docs.where("quality = 1"))
+    for none in (docs.where("quality = 1"), docs.limit(0)):
+        neutral = preference_ranking.fit_quality(none)
+        assert preference_ranking.without_poor_documents(docs, neutral).count() == docs.count()
+    assert preference_ranking.with_quality(docs.limit(0), model).count() == 0
 
 
 def test_all_labelled_documents_set_the_accepting_score(spark):
@@ -351,3 +353,26 @@ def test_poor_documents_go_by_their_score(spark):
     kept = preference_ranking.without_poor_documents(docs, model)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, r in scores.items() if r.quality_score >= preference_ranking.ACCEPTED} == {1, 4}
+
+
+def test_matches_equal_a_search_for_every_window(spark):
+    """Words from small alphabets, so that texts are full of repeats, and a long text of one word."""
+    pick = random.Random(9)
+    some = lambda n, k: " ".join(pick.choice("abcdefgh"[:k]) for _ in range(n))
+    texts = [some(pick.randint(0, 90), pick.randint(1, 4)) for _ in range(60)] + ["a " * 50_000]
+    items = [some(pick.randint(1, 40), pick.randint(1, 4)) for _ in range(25)] + ["a " * 20_000]
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    got = rows_by_id(decontamination.with_test_matches(frame(spark, texts), tests))
+    for i, text in enumerate(texts[:60]):
+        own, hit, found = text.split(), set(), set()
+        for k, item in enumerate(items[:25] + [items[25][:200]]):
+            w = item.split()
+            size = min(10, len(w))
+            windows = {tuple(w[j:j + size]) for j in range(len(w) - size + 1)}
+            for j in range(len(own) - size + 1):
+                if tuple(own[j:j + size]) in windows:
+                    hit.update(range(j, j + size))
+                    found.add(str(k))
+        m = got[i]["test_matches"]
+        assert (m.n_words, m.n_hit, {x.item_id for x in m.matches}) == (len(own), len(hit), found), i
+    assert got[60]["test_matches"].n_hit == 50_000

@@ -19,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweather.llm.periodic_runs import Stretches
 from tripweather.llm.word_hashing import NOT_ALPHANUMERIC, joined_bytes, shards, word_hashes
 from tripweather.sources.tables import read_table
 
-#: Words by which an array is sorted; longer matches are extended word by word.
+#: Words by which an array is sorted; longer matches are measured by hashes of their words.
 SORTED_WORDS = 4
+#: Pairs of a position and a test suffix that are compared at once, to bound memory.
+MOST_PAIRS = 1 << 20
 MATCH = ("array<struct<document_word:int,length:int,item_word:int,item_id:string>>")
 _MATCH_TYPE = pa.list_(pa.struct([("document_word", pa.int32()), ("length", pa.int32()),
                                   ("item_word", pa.int32()), ("item_id", pa.string())]))
@@ -73,40 +76,63 @@ def suffix_array(words: np.ndarray) -> tuple[np.ndarray, int, int]:
     return entries, position_bits, bits
 
 
+def _bisect(values: np.ndarray, target: np.ndarray, low: np.ndarray, high: np.ndarray, after: bool) -> np.ndarray:
+    """In each sorted stretch ``low`` to ``high`` the place of a target, before or after values equal to it."""
+    low, high = low.copy(), high.copy()
+    while (open_ := low < high).any():
+        middle = (low + high) // 2
+        here = values[np.minimum(middle, len(values) - 1)]
+        right = open_ & ((here <= target) if after else (here < target))
+        low, high = np.where(right, middle + 1, low), np.where(open_ & ~right, middle, high)
+    return low
+
+
 def find_matches(words: np.ndarray, first: np.ndarray, tests: TestSuffixes) -> dict[str, np.ndarray]:
     """Longest verbatim matches of all test suffixes in a shard.
 
     ``first`` has the first word of each document and the end.  A match that
-    could start a word earlier is left out, as the longer one holds it.
+    could start a word earlier is left out, as the longer one holds it.  So
+    positions with the same next words are sorted by the word before, and a
+    suffix skips those that have its own; a word repeated all over a document and
+    an item then costs no more than other text.
     """
     starts = np.flatnonzero(tests.rest >= tests.window)
-    if not len(words) or not len(starts):
-        return {k: np.zeros(0, np.int64) for k in ("at", "test", "length")}
-    entries, position_bits, bits = suffix_array(words)
-    codes = _prefix_codes(tests.words, bits)[starts]
-    known = np.minimum(tests.window[starts], SORTED_WORDS)
-    loose = ((SORTED_WORDS - known) * bits + position_bits).astype(np.uint64)
-    codes = codes << np.uint64(position_bits)
-    low = np.searchsorted(entries, (codes >> loose) << loose)
-    high = np.searchsorted(entries, codes | ((np.uint64(1) << loose) - np.uint64(1)), side="right")
-    counts = high - low
-    test = np.repeat(starts, counts)
-    offsets = np.arange(len(test)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = (entries[np.repeat(low, counts) + offsets] & np.uint64((1 << position_bits) - 1)).astype(np.int64)
-
-    document = np.searchsorted(first, at, side="right") - 1
-    inner = (at > first[document]) & (tests.place[test] > 0)
-    longer = inner & (words[at - 1] == tests.words[test - 1])
-    at, test, document = at[~longer], test[~longer], document[~longer]
-    limit = np.minimum(tests.rest[test], first[document + 1] - at)
-    length = np.zeros(len(at), dtype=np.int64)
-    alive = np.arange(len(at))
-    while len(alive):
-        alive = alive[length[alive] < limit[alive]]
-        alive = alive[words[at[alive] + length[alive]] == tests.words[test[alive] + length[alive]]]
-        length[alive] += 1
-    found = length >= tests.window[test]
-    return {"at": at[found], "test": test[found], "length": length[found]}
+    found = [tuple(np.zeros(0, np.int64) for _ in range(3))]
+    if len(words) and len(starts):
+        entries, position_bits, bits = suffix_array(words)
+        codes = _prefix_codes(tests.words, bits)[starts] << np.uint64(position_bits)
+        known = np.minimum(tests.window[starts], SORTED_WORDS)
+        loose = ((SORTED_WORDS - known) * bits + position_bits).astype(np.uint64)
+        low = np.searchsorted(entries, (codes >> loose) << loose)
+        high = np.searchsorted(entries, codes | ((np.uint64(1) << loose) - np.uint64(1)), side="right")
+        test, low, high = (x[high > low] for x in (starts, low, high))
+        if len(test):
+            found += _longest(words, first, tests, entries, position_bits, test, low, high)
+    return dict(zip(("at", "test", "length"), map(np.concatenate, zip(*found))))
+
+
+def _longest(words: np.ndarray, first: np.ndarray, tests: TestSuffixes, entries: np.ndarray, position_bits: int,
+             test: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The matches of some suffixes with the entries from ``low`` to ``high``, in parts of about ``MOST_PAIRS``."""
+    places = (entries & np.uint64((1 << position_bits) - 1)).astype(np.int64)
+    before = np.where(np.isin(places, first), np.uint64(0), words[places - 1])
+    order = np.lexsort((before, entries >> np.uint64(position_bits)))
+    places, before = places[order], before[order]
+    inner = tests.place[test] > 0  # an item's first word has none before
+    same = [np.where(inner, _bisect(before, tests.words[test - 1], low, high, after), high) for after in (False, True)]
+    test, low, high = np.concatenate([test, test]), np.concatenate([low, same[1]]), np.concatenate([same[0], high])
+    halves = [np.concatenate([words, tests.words]) >> np.uint64(shift) & np.uint64((1 << 31) - 2) for shift in (33, 1)]
+    stretches = Stretches(*(h.astype(np.int64) for h in halves))
+    part = np.cumsum(high - low) // MOST_PAIRS
+    for k in np.unique(part[high > low]):
+        own, counts = np.flatnonzero(part == k), (high - low)[part == k]
+        pair = np.repeat(own, counts)
+        at = places[low[pair] + np.arange(len(pair)) - np.repeat(np.cumsum(counts) - counts, counts)]
+        suffix = test[pair]
+        most = np.minimum(tests.rest[suffix], first[np.searchsorted(first, at, side="right")] - at)
+        length = stretches.common(at, len(words) + suffix, most, 1)
+        long = length >= tests.window[suffix]
+        yield at[long], suffix[long], length[long]
 
 
 def _match_column(text: Column, tests, shard_bytes: int) -> Column:

@@ -100,11 +100,14 @@ def occurrences(codes: np.ndarray, starts: np.ndarray, size: int, nearest: int,
 
 
 class Stretches:
-    """Compares stretches of a word sequence by their hashes modulo two primes."""
+    """Compares stretches of a word sequence by their hashes modulo two primes.
 
-    def __init__(self, codes: np.ndarray):
+    Words are numbers below 2**31; of larger ones, ``more`` has the second half.
+    """
+
+    def __init__(self, codes: np.ndarray, more: np.ndarray | None = None):
         self.sums, self.powers = [], []
-        for prime in _PRIMES:
+        for prime, codes in zip(_PRIMES, (codes, codes if more is None else more)):
             power, filled = np.ones(len(codes) + 1, dtype=np.int64), 1
             while filled < len(power):
                 more = min(filled, len(power) - filled)

@@ -58,6 +58,10 @@ class QualityModel:
         return 1 / (1 + F.exp(-(raw - self.threshold)) * ((1 - ACCEPTED) / ACCEPTED))
 
 
+#: Accepts every text.
+NEUTRAL = QualityModel([], -1.0)
+
+
 def preference_pairs(labelled: DataFrame, *, seed: int = 7) -> DataFrame:
     """Feature differences between documents of label 1 and of label 0, in both orders.
 
@@ -102,8 +106,9 @@ def fit_quality(labelled: DataFrame, *, text: str = "text", id: str = "doc_id",
     The weights come from at most about ``most`` rows, drawn by the hash of
     their id; the score that accepts a document comes from all rows.
     ``known`` names a column that has the features already, in place of the
-    text.  Rows without a label are skipped.  Without both classes there is nothing
-    to compare, which is an error.
+    text.  Rows without a label are skipped and repeated rows count each.  Without
+    documents of both labels there is nothing to compare, so all texts get the
+    same score, which accepts them.
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(
         F.col(id).cast("string").alias("id"), F.col(label).cast("int").alias("label"),
@@ -111,9 +116,10 @@ def fit_quality(labelled: DataFrame, *, text: str = "text", id: str = "doc_id",
     step = max(1, -(-rows.count() // most))
     sample = rows.where(F.pmod("draw", F.lit(step)) == 0).drop("draw")
     if sample.select("label").distinct().count() < 2:
-        raise ValueError("preferences need documents of both labels")
+        rows.unpersist()
+        return NEUTRAL
     pairs = preference_pairs(sample).select(array_to_vector("x").alias("features"), "label").coalesce(8)
-    fit = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=25, tol=1e-4, standardization=True).fit(pairs)
+    fit = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=60, standardization=True).fit(pairs)
     model = QualityModel([float(w) for w in fit.coefficients], 0.0)
     raw = sum((F.col("x")[i] * w for i, w in enumerate(model.weights)), F.lit(0.0))
     # between the share of label 0 among the lowest scores and the next quantile above it
