@@ -26,7 +26,7 @@ def passages(text: Column) -> Column:
     def runs(m: Column) -> Column:
         changes = F.filter(F.sequence(F.lit(0), F.size(m) - 1), lambda i: (i == 0) | (
             F.get(m, i)["level"] != F.get(m, F.greatest(i - 1, F.lit(0)))["level"]))
-        return bound(changes, lambda at: F.zipbound(at, F.concat(F.slice(at, 2, F.size(at)), F.array(F.size(m))), lambda i, j: F.struct(
+        return bound(changes, lambda at: F.zip_with(at, F.concat(F.slice(at, 2, F.size(at)), F.array(F.size(m))), lambda i, j: F.struct(
             F.get(m, i)["level"].alias("level"), F.array_join(F.slice(m, i + 1, j - i)["body"], "\n").alias("body"),
             i.alias("first"), (j - 1).alias("last"))))
 
