@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripweather.functions.expressions import last_complete_month, month_text, months_between
-from tripweather.operators import demand
+from tripweather.operators import demand, fleet, travel_times
 from tripweather.operators import restatement as rs
 from tripweather.operators import trip_weather as tw
 from tripweather.operators import trips as tr
@@ -159,3 +159,10 @@ def hourly_demand_model(spark: SparkSession, data_dir: str, location: str = CITY
     records = read_table(spark, data_dir, "trip_records")
     readings = demand.usable_readings(read_table(spark, data_dir, "weather_hourly").where(F.col("location_id") == location), rs.file_months(records))
     return demand.expected_trips(demand.counted_hours(readings, tr.own_month_trips(records)))
+
+
+def rain_travel_times(spark: SparkSession, data_dir: str, location: str = CITY_LOCATION) -> DataFrame:
+    """How much rain lengthens trips, and how much longer than that each hour's trips took."""
+    records = read_table(spark, data_dir, "trip_records")
+    readings = demand.usable_readings(read_table(spark, data_dir, "weather_hourly").where(F.col("location_id") == location), rs.file_months(records))
+    return travel_times.rain_travel_times(fleet.driven_trips(records), readings)

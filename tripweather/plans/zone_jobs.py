@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweather.operators import graph, sketches
+from tripweather.operators import fleet, graph, prospects, sketches
 from tripweather.operators import trips as tr
 from tripweather.sources.tables import read_table
 
@@ -23,6 +23,11 @@ def zone_hops_from_hot(spark: SparkSession, data_dir: str, source: int = HOT_ZON
     return graph.hops_from(_own(spark, data_dir), source)
 
 
+def free_cab_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a free cab can expect to earn from each zone and hour onward, later trips included."""
+    return prospects.free_cab_prospects(fleet.driven_trips(read_table(spark, data_dir, "trip_records")))
+
+
 def approx_median_fare_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_median_by_hour(_own(spark, data_dir))
 
