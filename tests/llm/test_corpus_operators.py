@@ -78,6 +78,15 @@ def test_longest_listed_prefix_decides(spark):
     assert {r.verdict for r in url_filter.with_verdicts(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_hosts_with_very_many_labels(spark):
+    long = "a." * 16_000 + "net"
+    urls = [f"http://{long}/fr/x", f"http://{long}/de/", "http://net/es/", "http://fr/es/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    rules = spark.createDataFrame([*url_filter.SITE_RULES, ("a.a.net", "allow"), ("fr", "block")], "prefix string, verdict string")
+    assert [r.rule for r in url_filter.with_verdicts(pages, rules).orderBy("page_id").collect()] == ["a.a.net", "a.a.net", "net/es/", "fr"]
+
+
+
 def test_a_full_filter_changes_no_verdict(spark):
     pages = spark.createDataFrame([(i, f"http://h{i}.net/p") for i in range(400)], "page_id int, url string")
     rules = spark.createDataFrame([(f"h{i}.net/p", "block") for i in range(0, 400, 2)], "prefix string, verdict string")

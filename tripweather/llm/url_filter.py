@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripweather.sources.tables import read_table
@@ -78,8 +78,10 @@ def listed_prefixes(urls: DataFrame, entries: DataFrame, *, url: str = "url", pr
     listed = (entries.where(F.col(prefix).isNotNull() & F.col(verdict).isNotNull())
               .groupBy(F.col(prefix).alias("rule")).agg(F.max(verdict).alias("verdict")))
     slash = F.instr("rule", "/")
-    sizes = [r[0] for r in listed.select(  # as many as a path has lengths, however long the list
-        F.when(slash > 0, F.length("rule") - slash + 1).otherwise(0)).distinct().collect()]
+    shapes = listed.select(  # how many labels an entry's host has, and how long its path is
+        F.size(F.split(F.substring_index("rule", "/", 1), r"\.")).alias("labels"),
+        F.when(slash > 0, F.length("rule") - slash + 1).otherwise(0).alias("size")).distinct().groupBy("labels").agg(
+            F.collect_list("size").alias("sizes")).collect()
     spark = urls.sparkSession
     known = spark.sparkContext.broadcast(bloom_filter(listed.select(F.xxhash64("rule")), max_filter_bytes))
 
@@ -88,15 +90,18 @@ def listed_prefixes(urls: DataFrame, entries: DataFrame, *, url: str = "url", pr
         words, bits = _bits(hashes.to_numpy(zero_copy_only=False), len(known.value) // WORDS)
         return pa.array(((known.value[words] & bits) != 0).all(axis=1))
 
-    labels = F.split("host", r"\.")
+    # A host is cut only to as many labels as some entry has, and its path only to the lengths of such entries.
+    labels = F.size(F.split("host", r"\."))
+
+    def cuts(shape: Row) -> Column:
+        host = F.substring_index("host", ".", -shape.labels)
+        sizes = F.filter(F.array(*map(F.lit, sorted(shape.sizes))), lambda size: size <= F.length("path"))
+        return F.when(labels >= shape.labels, F.transform(sizes, lambda size: F.concat(host, F.substring("path", F.lit(1), size))))
+
+    none = F.array().cast("array<string>")
     lookups = (urls.select(F.col(url).alias("url")).where("url IS NOT NULL").distinct()
                .select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-               .select("url", "path", F.explode(F.transform(
-                   F.sequence(F.lit(1), F.size(labels)),
-                   lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("host"))
-               .select("url", "path", "host", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("size"))
-               .where(F.col("size") <= F.length("path"))
-               .select("url", F.concat("host", F.expr("substring(path, 1, size)")).alias("rule")))
+               .select("url", F.explode(F.concat(none, *(F.coalesce(cuts(r), none) for r in shapes))).alias("rule")))
     possible = lookups.where(may_be_listed(F.xxhash64("rule")))
     hits = possible.join(listed, "rule")
     return hits.groupBy("url").agg(F.max_by(F.struct("rule", "verdict"), F.length("rule")).alias("hit")).select(
