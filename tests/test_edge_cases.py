@@ -251,3 +251,17 @@ def test_file_month_from_names(spark):
            .select("m", month_number(F.col("m")).alias("n")).collect()]
     assert got == [("2024-03", 202403), ("2009-12", 200912), ("2024-13", 202413),
                    ("2024-02", 202402), (None, None), (None, None)]
+
+
+def test_copies_of_frequent_rows_are_added_up_across_partitions(spark):
+    from tripweather.operators import quality as qa
+    rows = []
+    for pickup, zone, copies in (("2024-01-05 10:00:00", 1, 90), ("2024-01-05 10:00:00", 2, 1), (None, 3, 40),
+                                 ("2024-01-06 11:00:00", 4, 2), ("2024-01-07 12:00:00", 5, 1)):
+        row = {f.name: None for f in TRIP_RECORD_SCHEMA.fields}
+        row.update(source_file=JAN, tpep_pickup_datetime=_ts(pickup), PULocationID=zone, DOLocationID=1, trip_distance=1.0)
+        rows += [tuple(row.values())] * copies
+    records = spark.createDataFrame(rows, TRIP_RECORD_SCHEMA).repartition(5)
+    for crowd in (10, 1_000_000):
+        found = qa.duplicate_rows(records, crowd)
+        assert sorted((r.PULocationID, r.copies) for r in found.collect()) == [(1, 90), (3, 40), (4, 2)]

@@ -51,3 +51,19 @@ def test_no_python_in_request_answers(spark, sf001):
                             tr.trips_from_records(read_table(spark, sf001, "trip_records")))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def _steps_before_shuffle(df) -> list[str]:
+    """What is done to whole trip records between their scan and their first shuffle."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(k for k, line in enumerate(lines) if "FileScan" in line and "store_and_fwd_flag#" in line)
+    shuffle = max(k for k in range(scan) if "- Exchange" in lines[k])
+    return lines[shuffle + 1:scan + 1]
+
+
+def test_repeats_are_not_gathered_over_a_whole_file_split(spark, tmp_path):
+    from tripweather.plans import trip_analytics
+    from tripweather.schemas import TRIP_RECORD_SCHEMA
+    spark.createDataFrame([], TRIP_RECORD_SCHEMA).write.parquet(f"{tmp_path}/trip_records.parquet")
+    steps = _steps_before_shuffle(trip_analytics.duplicate_trip_rows(spark, str(tmp_path)))
+    assert not any("Aggregate" in step for step in steps)

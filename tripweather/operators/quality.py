@@ -1,9 +1,9 @@
 """Data quality of trip files: repeats, strays, late rows and per-file counts.
 
 Row identity is the whole row with NULL equal to NULL, which is exactly
-Spark's grouping semantics; grouping on all columns is partially
-aggregated, so even a value repeated millions of times is combined
-map-side before the shuffle.
+Spark's grouping semantics.  Nearly all rows differ, so merging copies
+before the shuffle would only hold a whole file split in memory: rows are
+dealt out by value first and counted in partitions of bounded size.
 """
 
 from __future__ import annotations
@@ -19,9 +19,23 @@ def _file_month_number() -> F.Column:
     return month_number(file_month("source_file"))
 
 
-def duplicate_rows(records: DataFrame) -> DataFrame:
-    """Row values that occur more than once, with their number of copies: one scan, one shuffle."""
-    return (records.groupBy(*TRIP_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def duplicate_rows(records: DataFrame, crowd: int = 1_000_000) -> DataFrame:
+    """Row values that occur more than once, with their number of copies.
+
+    Copies share their pickup time.  Where more than ``crowd`` rows fall into
+    one of 65,536 groups of pickup times, a single value may have as many
+    copies, so these rows are counted by input partition first and their
+    counts are added up.
+    """
+    times = F.pmod(F.xxhash64("tpep_pickup_datetime"), F.lit(65_536))
+    crowded = (records.groupBy(times.alias("crowded")).agg(F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") > crowd).select("crowded"))
+    dealt = (records.join(F.broadcast(crowded), times == F.col("crowded"), "left")
+             .withColumn("part", F.when(F.col("crowded").isNotNull(), F.spark_partition_id()))
+             .select(*TRIP_RECORD_COLUMNS, "part").repartition(*TRIP_RECORD_COLUMNS, "part"))
+    counted = dealt.groupBy(*TRIP_RECORD_COLUMNS, "part").agg(F.count(F.lit(1)).alias("n"))
+    return (counted.where((F.col("n") >= 2) | F.col("part").isNotNull())
+            .groupBy(*TRIP_RECORD_COLUMNS).agg(F.sum("n").alias("copies"))
             .where(F.col("copies") >= 2))
 
 
