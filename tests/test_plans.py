@@ -67,3 +67,11 @@ def test_repeats_are_not_gathered_over_a_whole_file_split(spark, tmp_path):
     spark.createDataFrame([], TRIP_RECORD_SCHEMA).write.parquet(f"{tmp_path}/trip_records.parquet")
     steps = _steps_before_shuffle(trip_analytics.duplicate_trip_rows(spark, str(tmp_path)))
     assert not any("Aggregate" in step for step in steps)
+
+
+def test_quality_profile_gathers_no_whole_file_split(spark, tmp_path):
+    from tripweather.plans import trip_analytics
+    from tripweather.schemas import TRIP_RECORD_SCHEMA
+    spark.createDataFrame([], TRIP_RECORD_SCHEMA).write.parquet(f"{tmp_path}/trip_records.parquet")
+    steps = _steps_before_shuffle(trip_analytics.trip_quality_profile(spark, str(tmp_path)))
+    assert not any("Aggregate" in step for step in steps)
