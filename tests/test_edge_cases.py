@@ -265,3 +265,14 @@ def test_copies_of_frequent_rows_are_added_up_across_partitions(spark):
     for crowd in (10, 1_000_000):
         found = qa.duplicate_rows(records, crowd)
         assert sorted((r.PULocationID, r.copies) for r in found.collect()) == [(1, 90), (3, 40), (4, 2)]
+
+
+def test_file_month_numbers_are_those_of_the_text(spark):
+    from tripweather.functions.expressions import file_month, file_month_number, month_number
+    names = ["yellow_tripdata_2024-03.parquet", "yellow_tripdata_2024-13.parquet", "yellow_tripdata_2024-00.parquet",
+             "trips_2024-02_fixed.parquet", "x_2023-04_2024- 5.parquet", "2023-04_-202-05.parquet", "2023-04_abcd-05.parquet",
+             "2023-04_2024--5.parquet", "2024-03.parquet", "03.parquet", "notes.txt", "", None]
+    df = spark.createDataFrame([(n,) for n in names], "source_file string")
+    got = df.select(file_month_number().alias("n"), month_number(file_month("source_file")).alias("text")).collect()
+    assert [r.n for r in got] == [r.text for r in got]
+    assert got[0].n == 202403 and got[3].n == 202402 and got[-1].n is None

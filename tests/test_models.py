@@ -111,3 +111,17 @@ def test_zone_clusters_beat_a_shuffled_assignment(spark, sf001):
     labels = list(clusters.values())
     random.Random(3).shuffle(labels)
     assert cost(clusters) < cost(dict(zip(zones, labels)))
+
+
+def test_fares_are_predicted_in_one_pass_over_the_trips(spark, tmp_path):
+    rows = []
+    for k in range(120):
+        row = {f.name: None for f in TRIP_RECORD_SCHEMA.fields}
+        month = 4 + k % 2
+        row.update(source_file=f"yellow_tripdata_2024-{month:02d}.parquet", tpep_pickup_datetime=dt.datetime(2024, month, 1 + k % 28, k % 24),
+                   PULocationID=k % 3, DOLocationID=k % 5, trip_distance=1.0 + k % 7, total_amount=5.0 + 3 * (k % 7))
+        rows.append(tuple(row.values()))
+    spark.createDataFrame(rows, TRIP_RECORD_SCHEMA).write.parquet(f"{tmp_path}/trip_records.parquet")
+    fares = model_jobs.fare_prediction(spark, str(tmp_path))
+    assert fares._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert fares.where("predicted_amount IS NOT NULL").count() == 60

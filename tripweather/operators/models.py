@@ -20,21 +20,26 @@ def _dow(col: str = "pickup_date") -> F.Column:
     return ((F.dayofweek(col) + 5) % 7 + 1).cast("int")
 
 
-def _encodings(train: DataFrame):
+def _encodings(train: DataFrame, max_broadcast_routes: int = 1_000_000):
     """Sums and counts of the amount per route, pickup zone and drop-off zone.
 
     They become means shrunk toward the overall mean in ``_with_features``,
-    so a route seen a few times borrows strength from the whole table.
+    so a route seen a few times borrows strength from the whole table.  The
+    trips are read once, for the routes; the zones and the overall mean add
+    up routes.  Up to ``max_broadcast_routes`` routes go to the trips, so
+    that the trips themselves needn't be shuffled.
     """
-    overall = train.agg(F.avg("total_amount").alias("mu"))
+    routes = (train.groupBy("pickup_zone", "dropoff_zone")
+              .agg(F.sum("total_amount").alias("s"), F.count(F.lit(1)).alias("n")).checkpoint())
+    few = routes.count() <= max_broadcast_routes
+    overall = routes.agg((F.sum("s") / F.sum("n")).alias("mu"))
 
-    def sums(keys):
-        return train.groupBy(*keys).agg(F.sum("total_amount").alias("s"),
-                                        F.count(F.lit(1)).alias("n"))
+    def sums(key):
+        return routes.groupBy(key).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
 
-    return overall, [(sums(["pickup_zone", "dropoff_zone"]), "route_mean"),
-                     (sums(["pickup_zone"]), "pickup_mean"),
-                     (sums(["dropoff_zone"]), "dropoff_mean")]
+    return overall, [(F.broadcast(g) if few else g, name)
+                     for g, name in ((routes, "route_mean"), (sums("pickup_zone"), "pickup_mean"),
+                                     (sums("dropoff_zone"), "dropoff_mean"))]
 
 
 def _with_features(df: DataFrame, overall: DataFrame, encodings, prior_weight: float = 20.0):
