@@ -276,3 +276,16 @@ def test_file_month_numbers_are_those_of_the_text(spark):
     got = df.select(file_month_number().alias("n"), month_number(file_month("source_file")).alias("text")).collect()
     assert [r.n for r in got] == [r.text for r in got]
     assert got[0].n == 202403 and got[3].n == 202402 and got[-1].n is None
+
+
+def test_copies_with_zeros_of_either_sign_and_nan_are_equal(spark):
+    from tripweather.operators import quality as qa
+    rows = []
+    for zone, distances in ((1, (0.0, -0.0, 0.0)), (2, (float("nan"), float("nan"))), (3, (0.0, 1.0))):
+        for distance in distances:
+            row = {f.name: None for f in TRIP_RECORD_SCHEMA.fields}
+            row.update(source_file=JAN, PULocationID=zone, DOLocationID=1, trip_distance=distance)
+            rows.append(tuple(row.values()))
+    records = spark.createDataFrame(rows, TRIP_RECORD_SCHEMA).repartition(3)
+    for crowd in (1, 1_000_000):
+        assert sorted((r.PULocationID, r.copies) for r in qa.duplicate_rows(records, crowd).collect()) == [(1, 3), (2, 2)]

@@ -75,3 +75,15 @@ def test_quality_profile_gathers_no_whole_file_split(spark, tmp_path):
     spark.createDataFrame([], TRIP_RECORD_SCHEMA).write.parquet(f"{tmp_path}/trip_records.parquet")
     steps = _steps_before_shuffle(trip_analytics.trip_quality_profile(spark, str(tmp_path)))
     assert not any("Aggregate" in step for step in steps)
+
+
+def test_only_repeated_rows_are_grouped(spark, tmp_path):
+    from tripweather.plans import trip_analytics
+    from tripweather.schemas import TRIP_RECORD_SCHEMA
+    spark.createDataFrame([], TRIP_RECORD_SCHEMA).write.parquet(f"{tmp_path}/trip_records.parquet")
+    for job in (trip_analytics.trip_quality_profile, trip_analytics.duplicate_trip_rows):
+        df = job(spark, str(tmp_path))
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        shuffle = lines.index(_steps_before_shuffle(df)[0]) - 1
+        first = next(line for line in reversed(lines[:shuffle]) if "Aggregate" in line or "Filter" in line)
+        assert "Filter" in first

@@ -1,14 +1,14 @@
 """Data quality of trip files: repeats, strays, late rows and per-file counts.
 
 Row identity is the whole row with NULL equal to NULL, which is exactly
-Spark's grouping semantics.  Nearly all rows differ, so merging copies
-before the shuffle would only hold a whole file split in memory: rows are
-dealt out by value first and counted in partitions of bounded size.
+Spark's grouping semantics.  Nearly all rows differ, so grouping them
+would hold each one in a hash map: rows are dealt out by value and sorted,
+which can spill, and only those that repeat are grouped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweather.functions.expressions import file_month, month_number, ts_month_number
@@ -24,18 +24,21 @@ def duplicate_rows(records: DataFrame, crowd: int = 1_000_000) -> DataFrame:
 
     Copies share their pickup time.  Where more than ``crowd`` rows fall into
     one of 65,536 groups of pickup times, a single value may have as many
-    copies, so these rows are counted by input partition first and their
-    counts are added up.
+    copies, so these rows are dealt out one by one and their counts are added
+    up.
     """
     times = F.pmod(F.xxhash64("tpep_pickup_datetime"), F.lit(65_536))
     crowded = (records.groupBy(times.alias("crowded")).agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > crowd).select("crowded"))
     dealt = (records.join(F.broadcast(crowded), times == F.col("crowded"), "left")
-             .withColumn("part", F.when(F.col("crowded").isNotNull(), F.spark_partition_id()))
-             .select(*TRIP_RECORD_COLUMNS, "part").repartition(*TRIP_RECORD_COLUMNS, "part"))
-    counted = dealt.groupBy(*TRIP_RECORD_COLUMNS, "part").agg(F.count(F.lit(1)).alias("n"))
-    return (counted.where((F.col("n") >= 2) | F.col("part").isNotNull())
-            .groupBy(*TRIP_RECORD_COLUMNS).agg(F.sum("n").alias("copies"))
+             .select(*TRIP_RECORD_COLUMNS,
+                     F.when(F.col("crowded").isNotNull(), F.monotonically_increasing_id()).alias("single")))
+    # Pickup times differ most, so they come first in the sort.
+    value = sorted(TRIP_RECORD_COLUMNS, key=lambda c: c != "tpep_pickup_datetime")
+    copy = F.row_number().over(Window.partitionBy(*value, "single").orderBy("single"))
+    # A second copy also stands for the first, which is not kept.
+    return (dealt.withColumn("copy", copy).where((F.col("copy") >= 2) | F.col("single").isNotNull())
+            .groupBy(*TRIP_RECORD_COLUMNS).agg(F.sum(F.when(F.col("copy") == 2, 2).otherwise(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 
